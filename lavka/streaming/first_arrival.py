@@ -1,7 +1,8 @@
 """First arrival per request key across a stream, with Spark's keyed state.
 
 Per key the state remembers that a row was already passed on. Within a micro-batch the
-earliest ``arrived_at`` row of a new key is passed on; every later row of that key, copy
+earliest ``arrived_at`` row of a new key is passed on (ties broken by the row's values,
+NULLs first, as Spark orders structs); every later row of that key, copy
 or changed, is dropped. With an event-time bound the key's state is dropped once the
 watermark passes its event time plus the bound, and rows older than the watermark are
 dropped as too late.
@@ -24,6 +25,8 @@ def first_arrivals(stream: DataFrame, key: str, event_time: str | None = None, l
     """Rows of ``stream`` that are the first arrival of their ``key``; same schema as the stream."""
     schema: StructType = stream.schema
     columns = [f.name for f in schema.fields]
+    # Earliest arrival first; rows arriving at the same instant rank by their values, NULLs first.
+    order = ["arrived_at"] + [c for c in columns if c not in (key, "arrived_at")]
     timeout = GroupStateTimeout.NoTimeout
     bound_ms = 0
     if event_time and lateness:
@@ -41,7 +44,7 @@ def first_arrivals(stream: DataFrame, key: str, event_time: str | None = None, l
         rows = pd.concat(list(batches), ignore_index=True)
         if state.exists or rows.empty:
             return
-        first = rows.sort_values("arrived_at", kind="stable").head(1)
+        first = rows.sort_values(order, kind="stable", na_position="first").head(1)
         state.update((True,))
         if timeout == GroupStateTimeout.EventTimeTimeout:
             state.setTimeoutTimestamp(int(first["_event_ms"].iloc[0]) + bound_ms)

@@ -1,59 +1,50 @@
-"""First arrival per request key across a stream, with Spark's keyed state.
-
-Per key the state remembers that a row was already passed on. Within a micro-batch the
-earliest ``arrived_at`` row of a new key is passed on (ties broken by the row's values,
-NULLs first, as Spark orders structs); every later row of that key, copy
-or changed, is dropped. With an event-time bound the key's state is dropped once the
-watermark passes its event time plus the bound, and rows older than the watermark are
-dropped as too late.
+"""First arrival per request key across a stream, inside ``foreachBatch``.
+
+Within a micro-batch the earliest ``arrived_at`` row of each key is taken with one
+aggregate (rows arriving at the same instant rank by their values, NULLs first, as
+Spark orders structs). Keys already passed on by earlier batches are recorded in a
+seen-log partitioned by a coarse key (a src_seq bucket or a request day); a batch reads
+only the log partitions it touches, and its own log partition is written under its
+batch id, so a replayed batch neither loses nor repeats a key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
-
-_STATE = "seen boolean"
-
-
-def first_arrivals(stream: DataFrame, key: str, event_time: str | None = None, lateness: str | None = None) -> DataFrame:
-    """Rows of ``stream`` that are the first arrival of their ``key``; same schema as the stream."""
-    schema: StructType = stream.schema
-    columns = [f.name for f in schema.fields]
-    # Earliest arrival first; rows arriving at the same instant rank by their values, NULLs first.
-    order = ["arrived_at"] + [c for c in columns if c not in (key, "arrived_at")]
-    timeout = GroupStateTimeout.NoTimeout
-    bound_ms = 0
-    if event_time and lateness:
-        # Watermarks need a zoned timestamp; the epoch milliseconds give the state timeout.
-        stream = (stream.withColumn("_event", F.col(event_time).cast("timestamp"))
-                  .withColumn("_event_ms", F.unix_millis("_event"))
-                  .withWatermark("_event", lateness))
-        timeout = GroupStateTimeout.EventTimeTimeout
-        bound_ms = _interval_ms(lateness)
-
-    def keep_first(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values(order, kind="stable", na_position="first").head(1)
-        state.update((True,))
-        if timeout == GroupStateTimeout.EventTimeTimeout:
-            state.setTimeoutTimestamp(int(first["_event_ms"].iloc[0]) + bound_ms)
-        yield first[columns]
-
-    return stream.groupBy(key).applyInPandasWithState(keep_first, schema, _STATE, "append", timeout)
-
-
-def _interval_ms(text: str) -> int:
-    n, unit = text.split()
-    scale = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}[unit.rstrip("s")]
-    return int(n) * scale
+
+from lavka.streaming.common import earlier_batches, write_batch
+
+# src_seq values per seen-log partition.
+SEQ_BUCKET = 1_000_000
+
+
+def seq_bucket(key: str = "src_seq") -> Column:
+    return F.floor(F.col(key) / F.lit(SEQ_BUCKET))
+
+
+def first_in_batch(batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The earliest arriving row per ``key`` within one micro-batch."""
+    rest = [c for c in columns if c not in (key, "arrived_at")]
+    first = F.min(F.struct(F.col("arrived_at"), *[F.col(c) for c in rest]))
+    return batch.groupBy(key).agg(first.alias("_f")).select(key, *[F.col("_f")[c].alias(c) for c in ["arrived_at"] + rest])
+
+
+def new_first_arrivals(batch: DataFrame, batch_id: int, out_dir: str, key: str, columns: list[str],
+                       part: Column, part_type: str, keep_from: Column | None = None) -> DataFrame:
+    """Rows of ``batch`` that are the first arrival of a key no earlier batch passed on.
+
+    ``part`` assigns each key its seen-log partition; with ``keep_from`` only log
+    partitions at or after it are consulted (older state is dropped).
+    """
+    spark = batch.sparkSession
+    firsts = first_in_batch(batch, key, columns).withColumn("_part", part)
+    # At most one value per src_seq bucket or day in one micro-batch: a bounded list.
+    touched = [r[0] for r in firsts.select("_part").distinct().collect()]
+    seen = earlier_batches(spark, out_dir, "seen", batch_id, f"{key} bigint, _part {part_type}, batch_id int")
+    seen = seen.where(F.col("_part").isin(touched)) if touched else seen
+    if keep_from is not None:
+        seen = seen.where(F.col("_part") >= keep_from)
+    fresh = firsts.join(seen.select(key), key, "left_anti")
+    write_batch(fresh.select(key, "_part"), out_dir, "seen", batch_id, partition_by="_part")
+    return fresh.drop("_part")

@@ -3,10 +3,12 @@ monthly category sales. Each takes the feed as a folder of Parquet files."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lavka.functions.columns import month_start
+from lavka.functions.columns import midnight, month_start
 from lavka.model import (
     ORDER_REQUEST_SCHEMA,
     ORDER_SCHEMA,
@@ -29,10 +31,10 @@ from lavka.streaming.common import (
     run_to_end,
     write_batch,
 )
-from lavka.streaming.first_arrival import first_arrivals
+from lavka.streaming.first_arrival import new_first_arrivals, seq_bucket
 
 # How late a request may arrive after it was placed and still count in its own day.
-REQUEST_LATENESS = "7 days"
+REQUEST_LATENESS_DAYS = 7
 
 
 # --- order intake ------------------------------------------------------------------------------
@@ -54,10 +56,11 @@ def stream_order_intake(spark: SparkSession, source_dir: str, store_dir: str, ou
     """
     store = load_store(spark, store_dir)
     start = store.orders.agg(F.max("id").alias("m")).first()["m"] or 0
-    firsts = first_arrivals(read_stream(spark, source_dir, ORDER_REQUEST_SCHEMA), "src_seq")
+    stream = read_stream(spark, source_dir, ORDER_REQUEST_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = cut_lineage(batch.select("src_seq", *REQUEST_VALUES))
+        rows = cut_lineage(new_first_arrivals(batch, batch_id, out_dir, "src_seq", ["src_seq"] + REQUEST_VALUES,
+                                              seq_bucket(), "bigint"))
         flagged = (
             rows.join(_known_ids(store.status, rows, "status_id", "_s"), "status_id", "left")
             .join(_known_ids(store.product, rows, "product_id", "_p"), "product_id", "left")
@@ -83,7 +86,7 @@ def stream_order_intake(spark: SparkSession, source_dir: str, store_dir: str, ou
             accepted.select("src_seq", F.col("id").alias("order_id")), "src_seq", "left")
         write_batch(result, out_dir, "outcomes", batch_id)
 
-    run_to_end(firsts, f"{out_dir}/checkpoint", sink)
+    run_to_end(stream, f"{out_dir}/checkpoint", sink)
     return spark.read.parquet(f"{out_dir}/outcomes").drop("batch_id")
 
 
@@ -174,29 +177,41 @@ def current_products(spark: SparkSession, product: DataFrame, out_dir: str) -> D
 
 # --- daily request counts ----------------------------------------------------------------------
 
-def stream_daily_order_requests(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def stream_daily_order_requests(spark: SparkSession, source_dir: str, out_dir: str,
+                                lateness_days: int = REQUEST_LATENESS_DAYS) -> DataFrame:
     """Requests and requested units per day of request time, first arrival per src_seq.
 
-    A request arriving within the lateness bound after it was placed updates its own
-    day; the first-arrival state of a request is dropped once the watermark passes that
-    bound. Each batch rewrites only the days it touched, adding to their totals.
+    The watermark is the newest request time seen by earlier batches minus the lateness
+    bound: rows placed before it are too late and dropped, and the first-arrival state of
+    months that end before it is no longer read. A request arriving within the bound updates its own
+    day. Each batch rewrites only the days it touched, adding to their totals.
     """
-    firsts = first_arrivals(read_stream(spark, source_dir, ORDER_REQUEST_SCHEMA), "src_seq",
-                            event_time="requested_at", lateness=REQUEST_LATENESS)
+    stream = read_stream(spark, source_dir, ORDER_REQUEST_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        inc = cut_lineage(batch).groupBy(F.to_date("requested_at").alias("day")).agg(
+        marks = earlier_batches(spark, out_dir, "watermark", batch_id, "newest timestamp_ntz, batch_id int")
+        newest = marks.agg(F.max("newest")).first()[0]
+        cutoff = None if newest is None else (newest - dt.timedelta(days=lateness_days)).date()
+        rows = batch if cutoff is None else batch.where(F.col("requested_at") >= midnight(cutoff))
+        # State is kept per request month; months wholly before the watermark are not read again.
+        keep_from = None if cutoff is None else F.lit(cutoff.replace(day=1).isoformat()).cast("date")
+        firsts = cut_lineage(new_first_arrivals(rows, batch_id, out_dir, "src_seq", ["src_seq"] + REQUEST_VALUES,
+                                                F.trunc(F.to_date("requested_at"), "month"), "date", keep_from))
+        inc = firsts.groupBy(F.to_date("requested_at").alias("day")).agg(
             F.count(F.lit(1)).alias("requests"), F.sum("quantity").alias("units"))
         before = earlier_batches(spark, out_dir, "days", batch_id, "day date, requests bigint, units bigint, batch_id int")
-        newest = before.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-        stored = before.join(newest, ["day", "batch_id"]).join(inc.select("day"), "day", "left_semi")
+        newest_row = before.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+        stored = before.join(newest_row, ["day", "batch_id"]).join(inc.select("day"), "day", "left_semi")
         merged = inc.join(stored.select("day", F.col("requests").alias("r0"), F.col("units").alias("u0")), "day", "left")
         units = F.when(F.col("units").isNull() & F.col("u0").isNull(), F.lit(None).cast("bigint")).otherwise(
             F.coalesce(F.col("units"), F.lit(0)) + F.coalesce(F.col("u0"), F.lit(0)))
         write_batch(merged.select("day", (F.col("requests") + F.coalesce(F.col("r0"), F.lit(0))).alias("requests"),
                                   units.alias("units")), out_dir, "days", batch_id)
+        seen_now = batch.agg(F.max("requested_at").alias("m")).first()["m"]
+        top = max([t for t in (newest, seen_now) if t is not None], default=None)
+        write_batch(spark.createDataFrame([(top,)], "newest timestamp_ntz"), out_dir, "watermark", batch_id)
 
-    run_to_end(firsts, f"{out_dir}/checkpoint", sink)
+    run_to_end(stream, f"{out_dir}/checkpoint", sink)
     return latest_rows(spark, out_dir, "days", ["day"]).orderBy("day")
 
 

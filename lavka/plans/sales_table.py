@@ -9,19 +9,17 @@ after a stop recomputes the same months to the same values and merges nothing tw
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lavka.functions.columns import month_start
 from lavka.model import ORDERS, PRODUCT
 from lavka.operators.reports import finish_monthly_sales, monthly_category_sales_exact, sales_order
-from lavka.runtime import broadcast_if_small
 from lavka.sources.paths import path_exists
-from lavka.sources.store import read_table
+from lavka.sources.store import read_orders_in_months, read_table
 
 PARTITION = "sales_month"
-# A month key that NULL dates can share in equality joins; it lies before any real month.
-_NO_MONTH = "0001-01-01"
 
 
 def _sales_path(state_dir: str) -> str:
@@ -59,24 +57,36 @@ def read_sales_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return finish_monthly_sales(stored).orderBy(*sales_order())
 
 
-def merge_new_orders(orders: DataFrame, product: DataFrame, state_dir: str) -> DataFrame:
-    """Fold orders above the recorded last id into the stored table; returns the table."""
+def merge_new_orders(orders: DataFrame, product: DataFrame, state_dir: str,
+                     in_months: Callable[[list], DataFrame] | None = None) -> DataFrame:
+    """Fold orders above the recorded last id into the stored table; returns the table.
+
+    ``in_months`` reads the orders of given months (for partition pruning); by default
+    ``orders`` is filtered.
+    """
     spark = orders.sparkSession
     last = merged_up_to(spark, state_dir)
     if last is None:
         raise FileNotFoundError(f"no stored sales table in {state_dir}")
     fresh = orders.where(F.col("id") > last)
-    newest = fresh.agg(F.max("id").alias("m")).first()["m"]
-    if newest is not None:
-        key = F.coalesce(F.to_date(month_start("date_order")), F.lit(_NO_MONTH).cast("date"))
-        # At most one row per calendar month: a bounded table.
-        touched = broadcast_if_small(fresh.select(key.alias("_m")).distinct())
-        in_touched = orders.withColumn("_m", key).join(touched, "_m", "left_semi").drop("_m")
-        _write_months(monthly_category_sales_exact(in_touched, product), state_dir)
-        _write_mark(spark, state_dir, newest)
+    stats = fresh.agg(F.max("id").alias("m"), F.collect_set(F.trunc(F.to_date("date_order"), "month")).alias("months"),
+                      F.max(F.col("date_order").isNull()).alias("undated")).first()
+    if stats["m"] is not None:
+        # At most one entry per calendar month: a bounded list.
+        months = list(stats["months"]) + ([None] if stats["undated"] else [])
+        if in_months is None:
+            key = F.trunc(F.to_date("date_order"), "month")
+            dated = [m for m in months if m is not None]
+            wanted = key.isin(dated) if dated else F.lit(False)
+            scope = orders.where(wanted | F.col("date_order").isNull() if None in months else wanted)
+        else:
+            scope = in_months(months)
+        _write_months(monthly_category_sales_exact(scope, product), state_dir)
+        _write_mark(spark, state_dir, stats["m"])
     return read_sales_table(spark, state_dir)
 
 
 def refresh_monthly_sales_table(spark: SparkSession, store_dir: str, state_dir: str) -> DataFrame:
     """Merge the store's new orders into the sales table kept in ``state_dir``."""
-    return merge_new_orders(read_table(spark, store_dir, ORDERS), read_table(spark, store_dir, PRODUCT), state_dir)
+    return merge_new_orders(read_table(spark, store_dir, ORDERS), read_table(spark, store_dir, PRODUCT), state_dir,
+                            lambda months: read_orders_in_months(spark, store_dir, months))

@@ -52,6 +52,20 @@ def read_orders(spark: SparkSession, folder: str, since: dt.date | None = None)
     return typed(raw, STORE_SCHEMAS[ORDERS])
 
 
+def read_orders_in_months(spark: SparkSession, folder: str, months: list[dt.date | None]) -> DataFrame:
+    """Orders dated in the given calendar months (first days; None for undated orders).
+
+    On a month-partitioned snapshot only those partitions are opened.
+    """
+    raw = spark.read.parquet(table_path(folder, ORDERS))
+    dated = [m.isoformat() for m in months if m is not None]
+    key = F.col(MONTH_COLUMN) if MONTH_COLUMN in raw.columns else F.trunc(F.to_date("date_order"), "month")
+    wanted = key.isin([F.lit(m).cast("date") for m in dated]) if dated else F.lit(False)
+    if None in months:
+        wanted = wanted | F.col("date_order").isNull()
+    return typed(raw.where(wanted), STORE_SCHEMAS[ORDERS])
+
+
 def load_store(spark: SparkSession, folder: str, since: dt.date | None = None) -> Store:
     """Load the four store tables; ``since`` narrows only the orders (for reports, not changes)."""
     return Store(

@@ -24,11 +24,19 @@ def batch_path(folder: str, name: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, folder: str, name: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write one micro-batch's rows; a replay of the same batch overwrites them."""
-    writer = df.write.mode("overwrite")
+    """Write one micro-batch's rows once.
+
+    A batch replayed after its output was committed finds the commit marker and leaves
+    that output as it is: the replay would write the same rows. A write that failed before
+    committing left no data files, so the replay simply writes them.
+    """
+    path = batch_path(folder, name, batch_id)
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(batch_path(folder, name, batch_id))
+    writer.parquet(path)
 
 
 def earlier_batches(spark: SparkSession, folder: str, name: str, batch_id: int, schema: str) -> DataFrame:

@@ -82,7 +82,9 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_snapshot(store: Store, folder: str, tables: tuple[str, ...] = (PRODUCT, CUSTOMER, ORDERS, STATUS)) -> str:
-    """Write ``store`` as a new snapshot folder and mark it committed after the last table.
+    """Write ``tables`` of ``store`` as a new snapshot folder, committed after the last table.
+
+    Jobs that change some tables write only those; the marker names the tables present.
 
     Fails when ``folder`` exists, so a snapshot is never overwritten and no table being
     read can be replaced. Orders are partitioned by calendar month of ``date_order``;

@@ -82,9 +82,8 @@ def _overwrite(table: DataFrame, changes: DataFrame, key: str, columns: dict[str
     joined = table.join(tagged, table["id"] == tagged[key], "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     out = [
-        (F.when(matched, new).otherwise(table[name]).alias(name) if name in columns else table[name])
+        F.when(matched, columns[name]).otherwise(table[name]).alias(name) if name in columns else table[name]
         for name in table.columns
-        for new in [columns.get(name)]
     ]
     new_table = joined.select(*out)
     affected = table.join(changes.select(F.col(key).alias("id")), "id", "left_semi")
@@ -151,9 +150,19 @@ def delete_by_id(table: DataFrame, ids: DataFrame, key: str = "id") -> Change:
     return Change(table.join(wanted, "id", "left_anti"), table.join(wanted, "id", "left_semi"))
 
 
-delete_orders = delete_by_id
-delete_products = delete_by_id
-delete_customers = delete_by_id
+def delete_orders(orders: DataFrame, ids: DataFrame, key: str = "id") -> Change:
+    """Remove orders by id; other orders are untouched."""
+    return delete_by_id(orders, ids, key)
+
+
+def delete_products(product: DataFrame, ids: DataFrame, key: str = "id") -> Change:
+    """Remove products by id, without checking or touching orders that name them."""
+    return delete_by_id(product, ids, key)
+
+
+def delete_customers(customer: DataFrame, ids: DataFrame, key: str = "id") -> Change:
+    """Remove customers by id, without checking or touching their orders."""
+    return delete_by_id(customer, ids, key)
 
 
 def delete_customers_without_orders(customer: DataFrame, orders: DataFrame) -> Change:

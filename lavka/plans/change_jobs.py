@@ -66,17 +66,17 @@ def advance_order_status_job(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def delete_orders_job(spark: SparkSession, store_dir: str) -> DataFrame:
     requests = read_feed(spark, store_dir, "delete_request")
-    return changes.delete_by_id(read_table(spark, store_dir, ORDERS), requests, "order_id").table
+    return changes.delete_orders(read_table(spark, store_dir, ORDERS), requests, "order_id").table
 
 
 def delete_products_job(spark: SparkSession, store_dir: str) -> DataFrame:
     requests = read_feed(spark, store_dir, "delete_request")
-    return changes.delete_by_id(read_table(spark, store_dir, PRODUCT), requests, "product_id").table
+    return changes.delete_products(read_table(spark, store_dir, PRODUCT), requests, "product_id").table
 
 
 def delete_customers_job(spark: SparkSession, store_dir: str) -> DataFrame:
     requests = read_feed(spark, store_dir, "delete_request")
-    return changes.delete_by_id(read_table(spark, store_dir, CUSTOMER), requests, "customer_id").table
+    return changes.delete_customers(read_table(spark, store_dir, CUSTOMER), requests, "customer_id").table
 
 
 def delete_customers_without_orders_job(spark: SparkSession, store_dir: str) -> DataFrame:

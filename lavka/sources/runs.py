@@ -1,21 +1,51 @@
-"""Per-job state folders: append-only logs of what earlier runs applied."""
+"""Per-job state folders: an append-only log of what each committed run applied.
+
+One append per run carries both the keys the run applied and the snapshot folder it
+wrote (a row with NULL keys marks a run that applied nothing), so the log and the
+newest snapshot can never disagree: a run that stopped before its append left no trace,
+and its rerun starts from the same state.
+"""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lavka.sources.paths import path_exists
 
+RUN = "run"
+SNAPSHOT = "snapshot"
+
+
+class RunLog:
+    def __init__(self, spark: SparkSession, state_dir: str, keys: StructType):
+        self.spark = spark
+        self.path = f"{state_dir.rstrip('/')}/applied"
+        self.keys = keys
+        self.schema = StructType([StructField(RUN, LongType()), StructField(SNAPSHOT, StringType())] + keys.fields)
+
+    def _rows(self) -> DataFrame:
+        if path_exists(self.spark, self.path):
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.createDataFrame([], self.schema)
 
-def read_log(spark: SparkSession, state_dir: str, name: str, schema: StructType) -> DataFrame:
-    """Rows logged by committed runs, or an empty table before the first run."""
-    path = f"{state_dir.rstrip('/')}/{name}"
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    def applied(self) -> DataFrame:
+        """Keys applied by committed runs."""
+        first = self.keys.fields[0].name
+        return self._rows().where(F.col(first).isNotNull()).select(*self.keys.fieldNames())
 
+    def latest_snapshot(self) -> str | None:
+        """The snapshot folder of the newest committed run, or None before the first run."""
+        row = self._rows().agg(F.max_by(SNAPSHOT, RUN).alias("s")).first()
+        return row["s"] if row else None
 
-def append_log(df: DataFrame, state_dir: str, name: str) -> None:
-    """Append a run's rows to a log. Written last in a run, so a stopped run logs nothing."""
-    df.write.mode("append").parquet(f"{state_dir.rstrip('/')}/{name}")
+    def commit(self, keys: DataFrame, snapshot: str) -> None:
+        """Record a run: its applied keys and its snapshot folder, in one append."""
+        run = time.time_ns()
+        marker = self.spark.createDataFrame([(None,) * len(self.keys.fields)], self.keys)
+        rows = keys.select(*self.keys.fieldNames()).unionByName(marker)
+        rows.select(F.lit(run).alias(RUN), F.lit(snapshot).alias(SNAPSHOT), *self.keys.fieldNames()).write.mode(
+            "append").parquet(self.path)

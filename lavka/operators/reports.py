@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lavka.functions.columns import full_name, midnight, money, month_start, report_line
 from lavka.model import COMPLETED, LOW_STOCK_THRESHOLD, Store
-from lavka.runtime import broadcast_if_small
+from lavka.runtime import broadcast_if_small, cut_lineage
 
 RECENT_DAYS = 7
 TOP_PRODUCTS = 3
@@ -149,12 +149,14 @@ def latest_orders(store: Store, n: int = LATEST_ORDERS) -> DataFrame:
 
     The exact answer lies among the newest k orders as soon as k of them include n
     resolvable ones, so the joins run on a top-k candidate set (a per-task top-k, no
-    shuffle of the order table). k grows until that holds or the candidate set would be
-    large, in which case the whole table is joined; either way the result is exact.
+    shuffle of the order table), materialised once. k grows until that holds or the
+    candidate set would be large, in which case the whole table is joined; either way
+    the result is exact.
     """
     k = max(n * _CANDIDATES_PER_ROW, 16)
     while k <= _MAX_CANDIDATES:
-        candidates = store.orders.orderBy(*latest_order()).limit(k)
+        # At most k rows, written once: the check below and the final join both read them.
+        candidates = cut_lineage(store.orders.orderBy(*latest_order()).limit(k))
         flags = (
             candidates.select("id", "product_id", "customer_id", "status_id")
             .join(store.product.select(F.col("id").alias("product_id"), F.lit(1).alias("_p")), "product_id", "left")

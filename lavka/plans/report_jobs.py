@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lavka.functions.columns import REPORT_HEADER, REPORT_RULE, REPORT_TITLE
 from lavka.operators import reports
-from lavka.runtime import business_date, new_run_dir
+from lavka.runtime import business_date, cut_lineage, new_run_dir
 from lavka.sources.store import load_snapshot, load_store, read_table, write_snapshot
 from lavka.model import ORDERS, PRODUCT
 
@@ -68,7 +68,8 @@ def _report_order():
 
 def order_report_lines_job(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Render the five latest orders as report lines and export them as a text report."""
-    latest = reports.latest_orders(load_store(spark, store_dir))
+    # Five rows, materialised once so the export and the result share one pass over the orders.
+    latest = cut_lineage(reports.latest_orders(load_store(spark, store_dir)))
     lines = reports.order_report_lines(latest).join(latest.select("id", F.col("date_order").alias("_date")), "id")
     export_report(lines, out_dir or new_run_dir(spark, "order_report"))
     return lines.orderBy(F.col("_date").desc_nulls_first(), F.col("id").desc()).drop("_date")

@@ -59,7 +59,8 @@ def insert_customers(customer: DataFrame, rows: DataFrame, first_id: int | None
 
 
 def create_orders(orders: DataFrame, rows: DataFrame, now: dt.datetime | Column, first_id: int | None = None) -> Change:
-    """Add one order per request row dated ``now``; ids follow (src_seq, arrived_at, quantity NULL first).
+    """Add one order per request row dated ``now``; ids follow (src_seq, arrived_at, quantity NULL first),
+    then the other values.
 
     Stock is not touched.
     """
@@ -68,6 +69,10 @@ def create_orders(orders: DataFrame, rows: DataFrame, now: dt.datetime | Column,
     if "arrived_at" in rows.columns:
         order.append(F.col("arrived_at").asc())
     order.append(F.col("quantity").asc_nulls_first())
+    # Rows still tied are ordered by their remaining values, NULLs first, so ids never
+    # depend on how the rows happen to be partitioned.
+    order += [F.col(c).asc_nulls_first() for c in ("product_id", "customer_id", "status_id", "requested_at")
+              if c in rows.columns]
     return _insert(orders, rows.withColumn("date_order", stamp), order, _columns(ORDER_SCHEMA), first_id)
 
 

@@ -30,3 +30,20 @@ def test_change_matches_sql(spark, folder, name):
     expected = sql_rows(duck(d), job_sql(name))
     assert expected
     assert_same(actual, expected)
+
+
+def test_create_orders_with_a_fixed_clock(spark):
+    import datetime as dt
+
+    d = data_dir("odd")
+    at = dt.datetime(2025, 1, 1, 12, 0, 0)
+    actual = rows_of(change_jobs.create_orders_job(spark, d, at))
+    expected = sql_rows(duck(d), """
+        SELECT id, product_id, customer_id, date_order, quantity, status_id FROM shop_order
+        UNION ALL
+        SELECT (SELECT coalesce(max(id), 0) FROM shop_order)
+                   + row_number() OVER (ORDER BY src_seq, arrived_at, quantity NULLS FIRST, product_id NULLS FIRST,
+                                                    customer_id NULLS FIRST, status_id NULLS FIRST, requested_at NULLS FIRST),
+               product_id, customer_id, TIMESTAMP '2025-01-01 12:00:00', quantity, status_id
+        FROM order_request""")
+    assert_same(actual, expected)

@@ -44,3 +44,18 @@ def test_accepted_deletion_applies(spark):
     assert checked.accepted and checked.faults.count() == 0
     assert sorted(r.id for r in checked.store.orders.collect()) == [r[0] for r in ORDER_ROWS if r[0] != 2]
     assert checked.store.product.where(F.col("id") == 6).count() == 0
+
+
+def test_demo_batch_on_store_tables(spark):
+    from lavka.sources.store import load_store
+    from tests.conftest import data_dir
+
+    store = load_store(spark, data_dir("odd"))
+    top = store.orders.agg(F.max("id")).first()[0]
+    result = demo_change_batch(store, dt.datetime(2030, 1, 1))
+    latest = [r.id for r in result.latest.collect()]
+    assert len(latest) == 5 and latest[0] == top + 1
+    before, after = table(store.product), table(result.store.product)
+    assert [r for r in after if r[0] != 1] == [r for r in before if r[0] != 1]
+    assert table(result.store.orders) == table(store.orders)
+    assert table(result.store.customer) == table(store.customer)

@@ -48,13 +48,24 @@ def test_accepted_deletion_applies(spark):
 
 def test_demo_batch_on_store_tables(spark):
     from lavka.sources.store import load_store
+    from tests.compare import duck, rows_of, sql_rows
     from tests.conftest import data_dir
 
-    store = load_store(spark, data_dir("odd"))
-    top = store.orders.agg(F.max("id")).first()[0]
+    d = data_dir("odd")
+    store = load_store(spark, d)
     result = demo_change_batch(store, dt.datetime(2030, 1, 1))
-    latest = [r.id for r in result.latest.collect()]
-    assert len(latest) == 5 and latest[0] == top + 1
+    expected = sql_rows(duck(d), """
+        WITH p AS (SELECT id, description FROM product
+                   UNION ALL SELECT (SELECT max(id) + 1 FROM product), 'Тестовая мышь'),
+        c AS (SELECT id, first_name, last_name FROM shop_customer
+              UNION ALL SELECT (SELECT max(id) + 1 FROM shop_customer), 'Иван', 'Тестов'),
+        o AS (SELECT id, product_id, customer_id, date_order, quantity, status_id FROM shop_order
+              UNION ALL SELECT (SELECT max(id) + 1 FROM shop_order), (SELECT max(id) + 1 FROM product),
+                               (SELECT max(id) + 1 FROM shop_customer), TIMESTAMP '2030-01-01 00:00:00', 2, 1)
+        SELECT o.id, o.date_order, c.first_name, c.last_name, p.description, o.quantity, s.name
+        FROM o JOIN c ON o.customer_id = c.id JOIN p ON o.product_id = p.id JOIN order_status s ON o.status_id = s.id
+        ORDER BY o.date_order DESC NULLS FIRST, o.id DESC LIMIT 5""")
+    assert rows_of(result.latest) == expected
     before, after = table(store.product), table(result.store.product)
     assert [r for r in after if r[0] != 1] == [r for r in before if r[0] != 1]
     assert table(result.store.orders) == table(store.orders)

@@ -26,6 +26,7 @@ from lavka.model import (
     Change,
 )
 from lavka.operators.keys import assign_ids, max_id
+from lavka.runtime import cut_lineage
 
 ADVANCE_DAYS = 3
 PURGE_YEARS = 1
@@ -174,16 +175,15 @@ def delete_customers_without_orders(customer: DataFrame, orders: DataFrame) -> C
     """Remove customers with no order, with ``NOT IN`` semantics.
 
     One order with a NULL customer_id means nobody is removed; an empty order table means
-    everybody is. Implemented as a join with the distinct buyer ids (aggregated before the
-    shuffle) plus a scalar NULL guard, instead of a null-aware anti join that would
+    everybody is. The distinct buyer ids (NULL included, at most one row per customer) are
+    aggregated inside each task before the shuffle and written once; they answer the NULL
+    test and feed the anti and semi joins, instead of a null-aware anti join that would
     broadcast the order table.
     """
-    buyers = orders.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id")).distinct()
-    has_null = F.coalesce(
-        orders.agg(F.max(F.col("customer_id").isNull()).alias("n")).scalar(), F.lit(False))
-    flagged = customer.join(buyers.withColumn("_buys", F.lit(True)), "id", "left")
-    idle = F.col("_buys").isNull() & ~has_null
-    return Change(flagged.where(~idle).drop("_buys"), flagged.where(idle).drop("_buys"))
+    buyers = cut_lineage(orders.select(F.col("customer_id").alias("id")).distinct())
+    if not buyers.where(F.col("id").isNull()).isEmpty():
+        return Change(customer, customer.where(F.lit(False)))
+    return Change(customer.join(buyers, "id", "left_semi"), customer.join(buyers, "id", "left_anti"))
 
 
 def purge_cancelled_orders(orders: DataFrame, status: DataFrame, as_of: dt.date, years: int = PURGE_YEARS,

@@ -8,7 +8,6 @@ that nothing is written and the input tables are the outcome.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,8 +19,8 @@ from lavka.model import CUSTOMER, ORDERS, PRODUCT, Change, Store
 from lavka.operators import changes
 from lavka.operators.audit import key_faults
 from lavka.operators.feeds import latest_changes
-from lavka.runtime import broadcast_if_small, cut_lineage
-from lavka.sources.store import read_feed, read_table
+from lavka.runtime import broadcast_if_small, cut_lineage, new_run_dir
+from lavka.sources.store import load_store, read_feed, read_table, write_snapshot
 
 COUNT_SCHEMA = StructType([StructField("step", StringType()), StructField("n_rows", LongType())])
 
@@ -86,9 +85,16 @@ def catalogue_steps(spark: SparkSession, store_dir: str) -> list[Step]:
     ]
 
 
-def change_batch_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The product table after the catalogue batch, or the input table if the batch was rejected."""
-    return apply_batch(read_table(spark, store_dir, PRODUCT), catalogue_steps(spark, store_dir)).table
+def change_batch_job(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The product table after the catalogue batch, or the input table if the batch was rejected.
+
+    An accepted batch is written as a new product snapshot; a rejected one writes nothing.
+    """
+    result = apply_batch(read_table(spark, store_dir, PRODUCT), catalogue_steps(spark, store_dir))
+    if result.accepted:
+        store = load_store(spark, store_dir).with_(product=result.table)
+        write_snapshot(store, out_dir or new_run_dir(spark, "catalogue-batch"), tables=(PRODUCT,))
+    return result.table
 
 
 def affected_row_counts_job(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -122,8 +128,7 @@ def requested_ids(requests: DataFrame, column: str) -> DataFrame:
 
 
 def delete_entries_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    from lavka.sources.store import load_store
-
+    """Rows removed by deleting the requested orders, products and customers, children first."""
     requests = read_feed(spark, store_dir, "delete_request")
     deletion = delete_entries(load_store(spark, store_dir), requested_ids(requests, "order_id"),
                               requested_ids(requests, "product_id"), requested_ids(requests, "customer_id"))
@@ -163,11 +168,11 @@ def checked_delete_entries(store: Store, order_ids: DataFrame, product_ids: Data
     return CheckedDeletion(deletion.store if accepted else store, faults, accepted)
 
 
-def change_batch_rollback_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Faults the requested deletions would introduce; the batch applies only when there are none."""
-    from lavka.sources.store import load_store
-
+def change_batch_rollback_job(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Faults the requested deletions would introduce; only a batch without faults is written."""
     requests = read_feed(spark, store_dir, "delete_request")
     checked = checked_delete_entries(load_store(spark, store_dir), requested_ids(requests, "order_id"),
                                      requested_ids(requests, "product_id"), requested_ids(requests, "customer_id"))
+    if checked.accepted:
+        write_snapshot(checked.store, out_dir or new_run_dir(spark, "deletion-batch"), tables=(ORDERS, PRODUCT, CUSTOMER))
     return checked.faults

@@ -15,7 +15,7 @@ from lavka.functions.columns import REPORT_HEADER, REPORT_RULE, REPORT_TITLE
 from lavka.operators import reports
 from lavka.runtime import business_date, cut_lineage, new_run_dir
 from lavka.sources.store import load_snapshot, load_store, read_table, write_snapshot
-from lavka.model import ORDERS, PRODUCT
+from lavka.model import PRODUCT
 
 
 def recent_orders_job(spark: SparkSession, store_dir: str) -> DataFrame:

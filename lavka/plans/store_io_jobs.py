@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lavka.model import ORDERS
 from lavka.runtime import new_run_dir
 from lavka.sources.store import load_snapshot, load_store, read_orders, write_snapshot
 

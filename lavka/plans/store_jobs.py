@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lavka.model import CANCELLED, CUSTOMER, DELIVERED, ORDERS, PRODUCT, SHIPPED, Store
+from lavka.model import CANCELLED, CUSTOMER, DELIVERED, ORDERS, SHIPPED, Store
 from lavka.operators import changes, reports
 from lavka.operators.audit import integrity_faults
 from lavka.plans.batch import COUNT_SCHEMA, delete_entries

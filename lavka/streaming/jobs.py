@@ -18,14 +18,13 @@ from lavka.model import (
     STOCK_TAKE_SCHEMA,
 )
 from lavka.operators import changes
-from lavka.operators.feeds import REQUEST_VALUES, reference_flags
+from lavka.operators.feeds import REQUEST_VALUES
 from lavka.operators.keys import assign_ids, max_id
 from lavka.operators.reports import finish_monthly_sales, sales_order
 from lavka.runtime import broadcast_if_small, cut_lineage
 from lavka.sources.store import load_store, read_table
 from lavka.streaming.common import (
     earlier_batches,
-    first_rank,
     latest_rows,
     read_stream,
     run_to_end,

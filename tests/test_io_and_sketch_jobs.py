@@ -87,3 +87,22 @@ def test_approx_top_products_bounds(spark, folder):
     assert len(got) == 3 and len({i for i, _ in got}) == 3
     for i, approx in got:
         assert exact[i] >= 0.99 * nth and abs(approx - exact[i]) <= 0.01 * exact[i]
+
+
+def test_order_report_file_has_title_header_rule_then_lines(spark):
+    from lavka.functions.columns import REPORT_HEADER, REPORT_RULE, REPORT_TITLE
+    from lavka.plans import report_jobs
+
+    out = os.path.join(scratch(), "report")
+    lines = [r.line for r in report_jobs.order_report_lines_job(spark, data_dir("odd"), out).collect()]
+    text = [r.value for r in spark.read.text(out).collect()]
+    assert text == [REPORT_TITLE, REPORT_HEADER, REPORT_RULE] + lines
+
+
+def test_incremental_scan_prunes_months(spark):
+    from lavka.plans import report_jobs
+
+    d = data_dir("odd")
+    df = report_jobs.incremental_recent_orders_job(spark, d)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_month" in plan and "order_month#" in plan

@@ -1,6 +1,5 @@
 """The set-based daily replay against a plain day-by-day replay written with pandas."""
 
-import datetime as dt
 import math
 import os
 

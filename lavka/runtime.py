@@ -11,6 +11,20 @@ from pyspark.sql import functions as F
 # Dimension tables at or below this many rows may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
 
+# Settings these jobs are planned for on a large cluster. Adaptive execution re-plans joins
+# from run-time sizes (broadcast when a side turns out small), merges small shuffle
+# partitions and splits skewed ones, which is how a product or customer holding a large
+# share of all orders is spread over many tasks in the star joins.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.

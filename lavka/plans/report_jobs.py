@@ -87,3 +87,15 @@ def incremental_recent_orders_job(spark: SparkSession, store_dir: str, snapshot_
     since = day - dt.timedelta(days=reports.RECENT_DAYS)
     store = load_snapshot(spark, snapshot_dir, since=since)
     return reports.recent_orders(store, day)
+
+
+def order_status_funnel_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    from lavka.operators.outlook import order_status_funnel
+
+    return order_status_funnel(load_store(spark, store_dir))
+
+
+def projected_stock_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    from lavka.operators.outlook import projected_stock
+
+    return projected_stock(load_store(spark, store_dir))

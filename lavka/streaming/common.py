@@ -13,6 +13,21 @@ from lavka.sources.paths import path_exists
 BATCH = "batch_id"
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session a stateful stream runs in.
+
+    Spark fixes the number of state partitions of a streaming query at its first start
+    from ``spark.sql.shuffle.partitions``. Given ``state_partitions``, the stream runs in a
+    child session (same cluster, own settings) with that count, leaving the caller's
+    settings untouched.
+    """
+    if not state_partitions:
+        return spark
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return child
+
+
 def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """The Parquet files of ``source_dir`` as a stream, oldest file first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

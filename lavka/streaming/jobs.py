@@ -28,6 +28,7 @@ from lavka.streaming.common import (
     latest_rows,
     read_stream,
     run_to_end,
+    stream_session,
     write_batch,
 )
 from lavka.streaming.first_arrival import new_first_arrivals, seq_bucket
@@ -157,11 +158,12 @@ def latest_overwrites(stream: DataFrame) -> DataFrame:
                       "changed_at", (~same).alias("conflict"))
 
 
-def stream_product_updates(spark: SparkSession, source_dir: str, store_dir: str, out_dir: str) -> DataFrame:
+def stream_product_updates(spark: SparkSession, source_dir: str, store_dir: str, out_dir: str,
+                           state_partitions: int | None = None) -> DataFrame:
     """Keep prices and stock current from the overwrite feed; the latest change per product wins
     whatever its arrival order. Returns the current product table."""
     product = read_table(spark, store_dir, PRODUCT)
-    latest = latest_overwrites(read_stream(spark, source_dir, PRODUCT_UPDATE_SCHEMA))
+    latest = latest_overwrites(read_stream(stream_session(spark, state_partitions), source_dir, PRODUCT_UPDATE_SCHEMA))
     run_to_end(latest, f"{out_dir}/checkpoint", lambda b, i: write_batch(b, out_dir, "latest", i), "update")
     return current_products(spark, product, out_dir)
 
@@ -216,15 +218,17 @@ def stream_daily_order_requests(spark: SparkSession, source_dir: str, out_dir: s
 
 # --- monthly category sales --------------------------------------------------------------------
 
-def stream_monthly_category_sales(spark: SparkSession, source_dir: str, store_dir: str, out_dir: str) -> DataFrame:
+def stream_monthly_category_sales(spark: SparkSession, source_dir: str, store_dir: str, out_dir: str,
+                                  state_partitions: int | None = None) -> DataFrame:
     """Monthly category sales over the order table read as an append stream.
 
     Orders are joined with the catalogue as a static table and aggregated per (month,
     raw category) in Spark's streaming state; each batch writes the groups it updated.
     Returns the current table in report order.
     """
-    product = read_table(spark, store_dir, PRODUCT).select(F.col("id").alias("product_id"), "category", "price")
-    orders = read_stream(spark, source_dir, ORDER_SCHEMA)
+    session = stream_session(spark, state_partitions)
+    product = read_table(session, store_dir, PRODUCT).select(F.col("id").alias("product_id"), "category", "price")
+    orders = read_stream(session, source_dir, ORDER_SCHEMA)
     sales = orders.join(product, "product_id").groupBy(month_start("date_order").alias("month"), "category").agg(
         F.count(F.lit(1)).alias("orders_count"), F.sum("quantity").alias("total_quantity"),
         F.sum(F.col("quantity") * F.col("price")).alias("revenue"))

@@ -50,10 +50,10 @@ def stream_order_intake(spark: SparkSession, source_dir: str, store_dir: str, ou
     """Append incoming order requests to the order table as they arrive.
 
     The first arriving row per src_seq counts (a per-batch aggregate plus the seen-log of
-    earlier batches); a request naming an unknown
-    product, customer or status is quarantined; accepted ones become orders dated at
-    their arrival, with ids above the starting order table's maximum. Returns
-    (src_seq, outcome, order_id) for every request seen so far.
+    earlier batches); a request naming an unknown product, customer or status is
+    quarantined; accepted ones become orders dated at their arrival, with ids above the
+    starting order table's maximum. Returns (src_seq, outcome, order_id) for every
+    request seen so far.
     """
     store = load_store(spark, store_dir)
     start = store.orders.agg(F.max("id").alias("m")).first()["m"] or 0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lavka.model import CANCELLED, CUSTOMER, DELIVERED, ORDERS, SHIPPED, Store
 from lavka.operators import changes, reports
 from lavka.operators.audit import integrity_faults
-from lavka.plans.batch import COUNT_SCHEMA, delete_entries
+from lavka.plans.batch import COUNT_SCHEMA, checked_delete_entries, delete_entries
 from lavka.plans.report_jobs import export_report
 from lavka.runtime import business_date, cut_lineage, new_run_dir, now
 from lavka.sources.store import load_store, write_snapshot
@@ -168,7 +168,11 @@ class DemoResult:
 
 def demo_change_batch(store: Store, at: dt.datetime) -> DemoResult:
     """Add a product, a customer and their order, read the five latest orders, update product 1,
-    then delete the three new rows; every step sees the earlier ones."""
+    then delete the three new rows; every step sees the earlier ones.
+
+    The deletion is checked like any deletion batch: if it would leave an order naming a
+    deleted product or customer, the whole batch fails and the caller writes nothing.
+    """
     spark = store.product.sparkSession
     counts: list[tuple[str, int]] = []
     prod_rows = spark.createDataFrame([(1,) + DEMO_PRODUCT],
@@ -198,9 +202,12 @@ def demo_change_batch(store: Store, at: dt.datetime) -> DemoResult:
     counts.append(("update_products", u.affected.count()))
     state = state.with_(product=cut_lineage(u.table))
     deletion = delete_entries(state, new_order.select("id"), new_product.select("id"), new_customer.select("id"))
+    checked = checked_delete_entries(state, new_order.select("id"), new_product.select("id"), new_customer.select("id"))
+    if not checked.accepted:
+        raise ValueError("the batch would leave orders naming a deleted product or customer")
     removed = deletion.removed.groupBy("table_name").count().collect()
     counts += [(f"delete_{r['table_name']}", r["count"]) for r in sorted(removed, key=lambda r: r["table_name"])]
-    return DemoResult(deletion.store, latest, spark.createDataFrame(counts, COUNT_SCHEMA))
+    return DemoResult(checked.store, latest, spark.createDataFrame(counts, COUNT_SCHEMA))
 
 
 def demo_change_batch_job(spark: SparkSession, store_dir: str, out_dir: str | None = None,

@@ -106,3 +106,16 @@ def test_incremental_scan_prunes_months(spark):
     df = report_jobs.incremental_recent_orders_job(spark, d)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_month" in plan and "order_month#" in plan
+
+
+@pytest.mark.parametrize("as_of", [dt.date(2024, 3, 3), dt.date(2024, 3, 8), dt.date(2024, 1, 1), dt.date(2025, 1, 1)])
+def test_incremental_equals_full_for_any_cutoff(spark, as_of):
+    from lavka.operators import reports
+    from lavka.plans import report_jobs
+    from lavka.sources.store import load_store, write_snapshot
+
+    d = data_dir("odd")
+    snap = write_snapshot(load_store(spark, d), os.path.join(scratch(), "snap"))
+    got = rows_of(report_jobs.incremental_recent_orders_job(spark, d, snap, as_of))
+    want = rows_of(reports.recent_orders(load_store(spark, d), as_of))
+    assert got == want and got

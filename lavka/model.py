@@ -163,7 +163,13 @@ class Store:
 
 @dataclass(frozen=True)
 class Change:
-    """Result of one change: the new table and the rows it inserted, matched or removed (both lazy)."""
+    """Result of one change: the new table and the rows it inserted, matched or removed (both lazy).
+
+    ``marked``, when given, is one table holding both: every row the change produces or
+    removes, with ``_hit`` (inserted, matched or removed) and ``_keep`` (part of the new
+    table). A batch materialises it once and counts the hits while writing it.
+    """
 
     table: DataFrame
     affected: DataFrame
+    marked: DataFrame | None = None

@@ -42,7 +42,12 @@ def _insert(table: DataFrame, rows: DataFrame, order: list[Column], columns: lis
     numbered = assign_ids(rows, order, start)
     new_rows = numbered.select(*columns)
     affected = numbered.select("src_seq", "id") if "src_seq" in numbered.columns else numbered.select("id")
-    return Change(table.unionByName(new_rows), affected)
+    marked = _marks(table, F.lit(False), F.lit(True)).unionByName(_marks(new_rows, F.lit(True), F.lit(True)))
+    return Change(table.unionByName(new_rows), affected, marked)
+
+
+def _marks(df: DataFrame, hit: Column, keep: Column) -> DataFrame:
+    return df.select(*df.columns, hit.alias("_hit"), keep.alias("_keep"))
 
 
 # --- inserts ---------------------------------------------------------------------------------
@@ -93,7 +98,8 @@ def _overwrite(table: DataFrame, changes: DataFrame, key: str, columns: dict[str
     ]
     new_table = joined.select(*out)
     affected = table.join(changes.select(F.col(key).alias("id")), "id", "left_semi")
-    return Change(new_table, affected)
+    marked = joined.select(*out, matched.alias("_hit"), F.lit(True).alias("_keep"))
+    return Change(new_table, affected, marked)
 
 
 def update_products(product: DataFrame, changes: DataFrame) -> Change:
@@ -127,7 +133,7 @@ def reprice_category(product: DataFrame, category: str = ELECTRONICS, factor: De
         F.when(match, new_price).otherwise(F.col("price")).alias("price") if c == "price" else F.col(c)
         for c in product.columns
     ])
-    return Change(table, product.where(match))
+    return Change(table, product.where(match), _marks(table, match, F.lit(True)))
 
 
 def status_id(status: DataFrame, name: str) -> Column:
@@ -153,7 +159,10 @@ def advance_order_status(orders: DataFrame, status: DataFrame, as_of: dt.date, d
 def delete_by_id(table: DataFrame, ids: DataFrame, key: str = "id") -> Change:
     """Remove rows whose id is in ``ids[key]``; repeats and unknown ids do nothing."""
     wanted = ids.where(F.col(key).isNotNull()).select(F.col(key).alias("id"))
-    return Change(table.join(wanted, "id", "left_anti"), table.join(wanted, "id", "left_semi"))
+    flagged = table.join(wanted.distinct().withColumn("_hit", F.lit(True)), "id", "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    marked = flagged.select(*table.columns, hit.alias("_hit"), (~hit).alias("_keep"))
+    return Change(table.join(wanted, "id", "left_anti"), table.join(wanted, "id", "left_semi"), marked)
 
 
 def delete_orders(orders: DataFrame, ids: DataFrame, key: str = "id") -> Change:

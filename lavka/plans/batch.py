@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -43,8 +43,9 @@ def apply_batch(table: DataFrame, steps: Sequence[Step], name: str = PRODUCT) ->
     """Apply ``steps`` in order to ``table``; after each, ids must be non-NULL and unique.
 
     Each intermediate table is checkpointed, so a step, its validation and its matched-row
-    count read one written copy instead of re-running all earlier steps. The counts are of
-    rows each step inserted, matched or removed, on the state it saw.
+    count read one written copy instead of re-running all earlier steps; a change that
+    marks its rows is counted while that copy is written. The counts are of rows each
+    step inserted, matched or removed, on the state it saw.
     """
     spark = table.sparkSession
     current = table
@@ -52,8 +53,15 @@ def apply_batch(table: DataFrame, steps: Sequence[Step], name: str = PRODUCT) ->
     try:
         for step in steps:
             change = step.apply(current)
-            after = cut_lineage(change.table)
-            n = change.affected.count()
+            if change.marked is not None:
+                # One pass writes the step's rows and counts its hits on the way.
+                seen = Observation()
+                marked = cut_lineage(change.marked.observe(seen, F.count_if("_hit").alias("n")))
+                n = seen.get["n"]
+                after = marked.where("_keep").drop("_hit", "_keep")
+            else:
+                after = cut_lineage(change.table)
+                n = change.affected.count()
             if not key_faults(after, name).isEmpty():
                 return BatchResult(table, spark.createDataFrame(counts, COUNT_SCHEMA), False,
                                    f"step {step.name} left a NULL or repeated id")

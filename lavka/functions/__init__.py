@@ -7,6 +7,7 @@ from lavka.functions.columns import (
     month_start,
     report_line,
     timestamp_literal,
+    wall_clock_micros,
 )
 
-__all__ = ["full_name", "midnight", "money", "month_start", "report_line", "timestamp_literal"]
+__all__ = ["full_name", "midnight", "money", "month_start", "report_line", "timestamp_literal", "wall_clock_micros"]

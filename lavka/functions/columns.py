@@ -34,6 +34,18 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(col), "month").cast("timestamp_ntz")
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp's wall-clock value.
+
+    Computed from the date and time fields, so no session time zone (and no daylight
+    saving gap or overlap) can make two different stored times equal.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.hour(col) * 3600 + F.minute(col) * 60 + F.second(col)
+    return (days * 86400 + seconds) * 1_000_000 + F.date_format(col, "SSSSSS").cast("long")
+
+
 def money(amount: Column) -> Column:
     """Exact decimal money turned into double, done only in a result's last projection."""
     return amount.cast("double")

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lavka.functions.columns import midnight, month_start
+from lavka.functions.columns import midnight, month_start, wall_clock_micros
 from lavka.model import (
     ORDER_REQUEST_SCHEMA,
     ORDER_SCHEMA,
@@ -148,7 +148,7 @@ def latest_overwrites(stream: DataFrame) -> DataFrame:
     pick the latest time; they disagree on the values exactly when different rows share
     it. Both are plain aggregates, so Spark's streaming state keeps one row per product.
     """
-    micros = F.unix_micros(F.col("changed_at").cast("timestamp"))
+    micros = wall_clock_micros("changed_at")
     agg = stream.groupBy("product_id").agg(
         F.max(F.struct(micros.alias("t"), F.col("price"), F.col("quantity"))).alias("_hi"),
         F.min(F.struct((-micros).alias("t"), F.col("price"), F.col("quantity"))).alias("_lo"),

@@ -156,3 +156,23 @@ def test_ids_do_not_depend_on_partitioning(spark):
     a = {r.src_seq: r.id for r in changes.insert_products(store.product, rows.repartition(7)).affected.collect()}
     b = {r.src_seq: r.id for r in changes.insert_products(store.product, rows.coalesce(1)).affected.collect()}
     assert a == b and a[1] == 7 and a[500] == 506
+
+
+def test_wall_clock_micros_ignores_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from lavka.functions.columns import wall_clock_micros
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # 02:30 does not exist on 2024-03-10 in New York; it must stay apart from 03:30.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame(
+            [(dt.datetime(2024, 3, 10, 2, 30),), (dt.datetime(2024, 3, 10, 3, 30),), (dt.datetime(1970, 1, 1, 0, 0, 0, 5),)],
+            "t timestamp_ntz")
+        got = [r[0] for r in df.select(wall_clock_micros("t")).collect()]
+        base = (dt.date(2024, 3, 10) - dt.date(1970, 1, 1)).days * 86400 * 1_000_000
+        assert got == [base + 9000 * 1_000_000, base + 12600 * 1_000_000, 5]
+        assert df.select(F.countDistinct(wall_clock_micros("t"))).first()[0] == 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

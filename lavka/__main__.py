@@ -8,6 +8,8 @@ name a folder shared by the cluster, or be given with ``--checkpoint-dir``.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -79,12 +81,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("store", help="store folder holding <table>.parquet for the store tables and feeds")
     parser.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints, when the session names none")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="the day (YYYY-MM-DD) that a date-dependent job runs for; "
+                        "reports take today by default, jobs that change or delete rows need it")
     args = parser.parse_args(argv)
+    day = inspect.signature(JOBS[args.job]).parameters.get("as_of")
+    if args.as_of and day is None:
+        parser.error(f"{args.job} does not depend on a date")
+    if day is not None and day.default is day.empty and not args.as_of:
+        parser.error(f"{args.job} needs --as-of")
     builder = SparkSession.builder.appName(f"lavka-{args.job}")
     if args.checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
     spark = builder.getOrCreate()
-    result = JOBS[args.job](spark, args.store)
+    result = JOBS[args.job](spark, args.store, **({"as_of": args.as_of} if args.as_of else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

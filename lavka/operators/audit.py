@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lavka.model import CUSTOMER, ORDERS, PRODUCT, STATUS, Store
-from lavka.runtime import broadcast_if_small
-
 FAULT_COLUMNS = ["table_name", "rule", "id"]
 
 
@@ -35,7 +33,7 @@ def dangling_references(store: Store) -> DataFrame:
 
     flagged = (
         store.orders.select("id", "product_id", "customer_id", "status_id")
-        .join(broadcast_if_small(ids(store.status, "status_id", "_s")), "status_id", "left")
+        .join(ids(store.status, "status_id", "_s"), "status_id", "left")
         .join(ids(store.product, "product_id", "_p"), "product_id", "left")
         .join(ids(store.customer, "customer_id", "_c"), "customer_id", "left")
     )

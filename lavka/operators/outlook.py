@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from lavka.functions.columns import month_start
 from lavka.model import LOW_STOCK_THRESHOLD, NEW, PAID, SHIPPED, Store
-from lavka.runtime import broadcast_if_small
-
 # Statuses of orders that are placed but not yet delivered, cancelled or returned.
 OPEN_STATUSES = (NEW, PAID, SHIPPED)
 
@@ -28,7 +26,7 @@ def order_status_funnel(store: Store) -> DataFrame:
     """
     counts = store.orders.groupBy(month_start("date_order").alias("month"), "status_id").agg(
         F.count(F.lit(1)).alias("orders_count"))
-    names = broadcast_if_small(store.status.select(F.col("id").alias("status_id"), F.col("name").alias("status")))
+    names = store.status.select(F.col("id").alias("status_id"), F.col("name").alias("status"))
     named = counts.join(names, "status_id")
     # One small group per month: the month's status rows.
     month_total = F.sum("orders_count").over(Window.partitionBy("month"))
@@ -46,8 +44,7 @@ def projected_stock(store: Store, threshold: int = LOW_STOCK_THRESHOLD,
     product without open orders has 0 open units; NULL stock gives no projection and is
     left out. Columns: id, description, quantity, open_units, projected_quantity.
     """
-    wanted = broadcast_if_small(
-        store.status.where(F.col("name").isin(list(open_statuses))).select(F.col("id").alias("status_id")))
+    wanted = store.status.where(F.col("name").isin(list(open_statuses))).select(F.col("id").alias("status_id"))
     open_units = (store.orders.join(wanted, "status_id", "left_semi").groupBy("product_id")
                   .agg(F.sum("quantity").alias("open_units")))
     joined = store.product.join(open_units.withColumnRenamed("product_id", "id"), "id", "left")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from lavka.functions.columns import full_name, midnight, money, month_start, report_line
 from lavka.model import COMPLETED, LOW_STOCK_THRESHOLD, Store
-from lavka.runtime import broadcast_if_small, cut_lineage
 
 RECENT_DAYS = 7
 TOP_PRODUCTS = 3
@@ -24,7 +23,7 @@ LATEST_ORDERS = 5
 
 
 def _status_names(store: Store) -> DataFrame:
-    return broadcast_if_small(store.status.select(F.col("id").alias("status_id"), F.col("name").alias("status")))
+    return store.status.select(F.col("id").alias("status_id"), F.col("name").alias("status"))
 
 
 def recent_orders(store: Store, as_of: dt.date, days: int = RECENT_DAYS) -> DataFrame:
@@ -68,7 +67,7 @@ def customer_spend(store: Store, statuses: Sequence[str] = COMPLETED) -> DataFra
     Orders are first summed per (customer, product) so the join with prices sees one row
     per pair, then priced and summed per customer; names are joined last.
     """
-    wanted = broadcast_if_small(store.status.where(F.col("name").isin(list(statuses))).select(F.col("id").alias("status_id")))
+    wanted = store.status.where(F.col("name").isin(list(statuses))).select(F.col("id").alias("status_id"))
     counted = store.orders.join(wanted, "status_id", "left_semi")
     pairs = counted.groupBy("customer_id", "product_id").agg(F.sum("quantity").alias("units"))
     priced = pairs.join(store.product.select(F.col("id").alias("product_id"), "price"), "product_id")
@@ -127,52 +126,27 @@ def low_stock_products(product: DataFrame, threshold: int = LOW_STOCK_THRESHOLD)
 def latest_order() -> list:
     """Newest first with NULL dates first, then highest id."""
     return [F.col("date_order").desc_nulls_first(), F.col("id").desc()]
-# Candidate window for latest_orders: start with this many newest orders per wanted row.
-_CANDIDATES_PER_ROW = 8
-# Beyond this many candidates the exact full join is cheaper than another top-k pass.
-_MAX_CANDIDATES = 1_000_000
 
 
-def _named_orders(orders: DataFrame, store: Store) -> DataFrame:
+def latest_orders(store: Store, n: int = LATEST_ORDERS) -> DataFrame:
+    """The ``n`` newest orders whose customer, product and status resolve; NULL dates rank first.
+
+    Orders are matched with the ids of the other tables only; each task then keeps its ``n``
+    newest, and names are added to the ``n`` that remain.
+    """
+    orders = store.orders
+    for key, table in (("status_id", store.status), ("product_id", store.product), ("customer_id", store.customer)):
+        orders = orders.join(table.select(F.col("id").alias(key)), key, "left_semi")
     customers = store.customer.select(F.col("id").alias("customer_id"), "first_name", "last_name")
     products = store.product.select(F.col("id").alias("product_id"), "description")
     return (
-        orders.join(_status_names(store), "status_id")
-        .join(products, "product_id")
-        .join(customers, "customer_id")
+        orders.orderBy(*latest_order()).limit(n)
+        .join(_status_names(store), "status_id").join(products, "product_id").join(customers, "customer_id")
         .select("id", "date_order", "first_name", "last_name", "description", "quantity", "status")
+        .orderBy(*latest_order()).limit(n)
     )
 
 
-def latest_orders(store: Store, n: int = LATEST_ORDERS) -> DataFrame:
-    """The ``n`` newest orders whose customer, product and status resolve; NULL dates rank first.
-
-    The exact answer lies among the newest k orders as soon as k of them include n
-    resolvable ones, so the joins run on a top-k candidate set (a per-task top-k, no
-    shuffle of the order table), materialised once. k grows until that holds or the
-    candidate set would be large, in which case the whole table is joined; either way
-    the result is exact.
-    """
-    k = max(n * _CANDIDATES_PER_ROW, 16)
-    while k <= _MAX_CANDIDATES:
-        # At most k rows, written once: the check below and the final join both read them.
-        candidates = cut_lineage(store.orders.orderBy(*latest_order()).limit(k))
-        flags = (
-            candidates.select("id", "product_id", "customer_id", "status_id")
-            .join(store.product.select(F.col("id").alias("product_id"), F.lit(1).alias("_p")), "product_id", "left")
-            .join(store.customer.select(F.col("id").alias("customer_id"), F.lit(1).alias("_c")), "customer_id", "left")
-            .join(store.status.select(F.col("id").alias("status_id"), F.lit(1).alias("_s")), "status_id", "left")
-        )
-        stats = flags.agg(
-            F.count(F.lit(1)).alias("seen"),
-            F.count(F.when(F.col("_p").isNotNull() & F.col("_c").isNotNull() & F.col("_s").isNotNull(), 1)).alias("ok"),
-        ).first()
-        if stats["ok"] >= n or stats["seen"] < k:
-            return _named_orders(candidates, store).orderBy(*latest_order()).limit(n)
-        k *= 8
-    return _named_orders(store.orders, store).orderBy(*latest_order()).limit(n)
-
-
 def order_report_lines(latest: DataFrame) -> DataFrame:
     """Render rows of :func:`latest_orders` as fixed-width report lines: (id, line)."""
     return latest.select(

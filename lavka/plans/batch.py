@@ -8,9 +8,11 @@ that nothing is written and the input tables are the outcome.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -18,10 +20,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from lavka.model import CUSTOMER, ORDERS, PRODUCT, Change, Store
 from lavka.operators import changes
 from lavka.operators.audit import key_faults
-from lavka.operators.feeds import latest_changes
-from lavka.runtime import broadcast_if_small, cut_lineage, new_run_dir
+from lavka.operators.feeds import latest_changes, without_ties
+from lavka.runtime import cut_lineage, new_run_dir
 from lavka.sources.store import load_store, read_feed, read_table, write_snapshot
 
+_log = logging.getLogger(__name__)
+
 COUNT_SCHEMA = StructType([StructField("step", StringType()), StructField("n_rows", LongType())])
 
 
@@ -67,7 +71,7 @@ def apply_batch(table: DataFrame, steps: Sequence[Step], name: str = PRODUCT) ->
                                    f"step {step.name} left a NULL or repeated id")
             counts.append((step.name, n))
             current = after
-    except Exception as exc:  # a failing step rejects the whole batch
+    except (PySparkException, ValueError) as exc:  # data that a step cannot take rejects the whole batch
         return BatchResult(table, spark.createDataFrame(counts, COUNT_SCHEMA), False, f"{type(exc).__name__}: {exc}")
     return BatchResult(current, spark.createDataFrame(counts, COUNT_SCHEMA), True)
 
@@ -76,17 +80,11 @@ def catalogue_steps(spark: SparkSession, store_dir: str) -> list[Step]:
     """The catalogue batch over the feeds: insert, update, stock take, reprice, delete."""
     requests = read_feed(spark, store_dir, "product_request")
     updates, _ = latest_changes(read_feed(spark, store_dir, "product_update"))
-    failing = updates.select(
-        "product_id",
-        F.when(F.col("conflict"), F.raise_error(F.lit("different changes share the latest time")))
-        .otherwise(F.col("price")).alias("price"),
-        "quantity",
-    )
     takes = read_feed(spark, store_dir, "stock_take")
     deletes = read_feed(spark, store_dir, "delete_request")
     return [
         Step("insert_products", lambda t: changes.insert_products(t, requests)),
-        Step("update_products", lambda t: changes.update_products(t, failing)),
+        Step("update_products", lambda t: changes.update_products(t, without_ties(updates, t))),
         Step("decrement_stock", lambda t: changes.decrement_stock(t, takes)),
         Step("reprice_category", lambda t: changes.reprice_category(t)),
         Step("delete_products", lambda t: changes.delete_by_id(t, deletes, "product_id")),
@@ -102,12 +100,17 @@ def change_batch_job(spark: SparkSession, store_dir: str, out_dir: str | None =
     if result.accepted:
         store = load_store(spark, store_dir).with_(product=result.table)
         write_snapshot(store, out_dir or new_run_dir(spark, "catalogue-batch"), tables=(PRODUCT,))
+    else:
+        _log.warning("the catalogue batch was rejected: %s", result.reason)
     return result.table
 
 
 def affected_row_counts_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Rows inserted, matched or removed by each step of the catalogue batch."""
-    return apply_batch(read_table(spark, store_dir, PRODUCT), catalogue_steps(spark, store_dir)).counts
+    """Rows inserted, matched or removed by each step of the catalogue batch; a rejected batch is an error."""
+    result = apply_batch(read_table(spark, store_dir, PRODUCT), catalogue_steps(spark, store_dir))
+    if not result.accepted:
+        raise ValueError(f"the catalogue batch was rejected: {result.reason}")
+    return result.counts
 
 
 # --- deletion batches ------------------------------------------------------------------------
@@ -161,8 +164,8 @@ def checked_delete_entries(store: Store, order_ids: DataFrame, product_ids: Data
     """
     deletion = delete_entries(store, order_ids, product_ids, customer_ids)
     removed = deletion.removed
-    gone_products = broadcast_if_small(removed.where(F.col("table_name") == PRODUCT).select(F.col("id").alias("product_id")))
-    gone_customers = broadcast_if_small(removed.where(F.col("table_name") == CUSTOMER).select(F.col("id").alias("customer_id")))
+    gone_products = removed.where(F.col("table_name") == PRODUCT).select(F.col("id").alias("product_id"))
+    gone_customers = removed.where(F.col("table_name") == CUSTOMER).select(F.col("id").alias("customer_id"))
     left = deletion.store.orders
     faults = (
         left.join(gone_products, "product_id", "left_semi")

@@ -1,7 +1,7 @@
 """Single-change jobs over a store folder and its feeds, with their default parameters.
 
-Each returns the whole resulting table. Date-dependent changes run at the store's
-business date (:func:`lavka.runtime.business_date`).
+Each returns the whole resulting table. Date-dependent changes run for the day ``as_of``,
+which the caller must name, since a wrong date would change or remove the wrong orders.
 """
 
 from __future__ import annotations
@@ -9,12 +9,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lavka.model import CUSTOMER, ORDERS, PRODUCT, STATUS
 from lavka.operators import changes
-from lavka.operators.feeds import latest_changes
-from lavka.runtime import business_date, now
+from lavka.operators.feeds import latest_changes, without_ties
+from lavka.runtime import now
 from lavka.sources.store import read_feed, read_table
 
 
@@ -39,14 +38,7 @@ def update_products_job(spark: SparkSession, store_dir: str) -> DataFrame:
     """Overwrite price and stock with each product's latest change; a tie on that time fails the job."""
     product = read_table(spark, store_dir, PRODUCT)
     latest, _ = latest_changes(read_feed(spark, store_dir, "product_update"))
-    guarded = latest.select(
-        "product_id",
-        F.when(F.col("conflict"), F.raise_error(F.concat(
-            F.lit("different changes share the latest time for product "), F.col("product_id").cast("string"))))
-        .otherwise(F.col("price")).alias("price"),
-        "quantity",
-    )
-    return changes.update_products(product, guarded).table
+    return changes.update_products(product, without_ties(latest, product)).table
 
 
 def decrement_stock_job(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -59,9 +51,9 @@ def reprice_category_job(spark: SparkSession, store_dir: str) -> DataFrame:
     return changes.reprice_category(read_table(spark, store_dir, PRODUCT)).table
 
 
-def advance_order_status_job(spark: SparkSession, store_dir: str) -> DataFrame:
+def advance_order_status_job(spark: SparkSession, store_dir: str, as_of: dt.date) -> DataFrame:
     orders = read_table(spark, store_dir, ORDERS)
-    return changes.advance_order_status(orders, read_table(spark, store_dir, STATUS), business_date(orders)).table
+    return changes.advance_order_status(orders, read_table(spark, store_dir, STATUS), as_of).table
 
 
 def delete_orders_job(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -84,6 +76,6 @@ def delete_customers_without_orders_job(spark: SparkSession, store_dir: str) ->
         read_table(spark, store_dir, CUSTOMER), read_table(spark, store_dir, ORDERS)).table
 
 
-def purge_cancelled_orders_job(spark: SparkSession, store_dir: str) -> DataFrame:
+def purge_cancelled_orders_job(spark: SparkSession, store_dir: str, as_of: dt.date) -> DataFrame:
     orders = read_table(spark, store_dir, ORDERS)
-    return changes.purge_cancelled_orders(orders, read_table(spark, store_dir, STATUS), business_date(orders)).table
+    return changes.purge_cancelled_orders(orders, read_table(spark, store_dir, STATUS), as_of).table

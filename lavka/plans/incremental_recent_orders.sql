@@ -1,5 +1,5 @@
--- Orders since midnight seven days before the business date (the day after the newest order).
-WITH d AS (SELECT CAST(max(date_order) AS DATE) + 1 AS as_of FROM shop_order)
+-- Orders since midnight seven days before 2025-01-01.
+WITH d AS (SELECT DATE '2025-01-01' AS as_of)
 SELECT o.id AS order_id,
        c.first_name || ' ' || c.last_name AS customer_name,
        p.description AS product_name,

@@ -1,5 +1,5 @@
--- Rows returned or matched by each step of the maintenance script, at the business date.
-WITH d AS (SELECT CAST(max(date_order) AS DATE) + 1 AS as_of FROM shop_order),
+-- Rows returned or matched by each step of the maintenance script, at 2025-01-01.
+WITH d AS (SELECT DATE '2025-01-01' AS as_of),
 recent AS (
     SELECT o.id FROM shop_order o
     JOIN shop_customer c ON o.customer_id = c.id JOIN product p ON o.product_id = p.id

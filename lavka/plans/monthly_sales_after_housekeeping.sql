@@ -1,5 +1,5 @@
 -- Monthly category sales over the orders left by the nightly upkeep.
-WITH d AS (SELECT CAST(max(date_order) AS DATE) + 1 AS as_of FROM shop_order),
+WITH d AS (SELECT DATE '2025-01-01' AS as_of),
 o1 AS (SELECT o.id, o.product_id, o.customer_id, o.date_order, o.quantity,
               CASE WHEN o.status_id = (SELECT id FROM order_status WHERE name = 'Отгружен')
                         AND o.date_order < (SELECT CAST(as_of - 3 AS TIMESTAMP) FROM d)

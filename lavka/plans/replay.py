@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from lavka.model import CUSTOMER_SCHEMA, ORDER_SCHEMA, PRODUCT_SCHEMA, Store
 from lavka.operators import changes
-from lavka.operators.feeds import latest_changes
 from lavka.operators.keys import assign_ids, max_id
-from lavka.runtime import broadcast_if_small, cut_lineage, new_run_dir
+from lavka.runtime import cut_lineage, new_run_dir
 from lavka.sources.store import load_store, read_feed, write_snapshot
 
 REPORT_COLUMNS = ["day", "event", "n_rows"]
@@ -59,6 +58,15 @@ def _with_life(table: DataFrame, requests: DataFrame, column: str) -> DataFrame:
     return table.join(_deaths(table, requests, column), "id", "left")
 
 
+def _overwrite_per_day(updates: DataFrame) -> DataFrame:
+    """Each product's latest overwrite of each day, unless different ones share that time."""
+    day = ["product_id", "_day"]
+    newest = updates.groupBy(*day).agg(F.max("changed_at").alias("changed_at"))
+    return (updates.join(newest, [*day, "changed_at"], "left_semi").groupBy(*day)
+            .agg(F.count("*").alias("_n"), F.first("price").alias("price"), F.first("quantity").alias("quantity"))
+            .where("_n = 1"))
+
+
 def _event(df: DataFrame, day: Column, name: str) -> DataFrame:
     return df.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n_rows")).select(
         "day", F.lit(name).alias("event"), "n_rows")
@@ -84,7 +92,7 @@ def daily_feed_replay(store: Store, feeds: dict[str, DataFrame]) -> Replay:
                              F.lit(True).alias("_pk"))
     c_life = customers.select(F.col("id").alias("customer_id"), F.col("born").alias("_cb"), F.col("died").alias("_cd"),
                               F.lit(True).alias("_ck"))
-    statuses = broadcast_if_small(store.status.select(F.col("id").alias("status_id"), F.lit(True).alias("_s")))
+    statuses = store.status.select(F.col("id").alias("status_id"), F.lit(True).alias("_s"))
     judged = (requests.join(p_life, "product_id", "left").join(c_life, "customer_id", "left")
               .join(statuses, "status_id", "left"))
     day = F.col("day")
@@ -108,10 +116,16 @@ def daily_feed_replay(store: Store, feeds: dict[str, DataFrame]) -> Replay:
     updates = cut_lineage(applied(feeds["product_update"].select("product_id", "price", "quantity", "changed_at"),
                                   "changed_at"))
     takes = cut_lineage(applied(feeds["stock_take"].select("product_id", "amount", "taken_at"), "taken_at"))
-    latest, _ = latest_changes(updates.drop("_day"))
+    # A day's overwrite replaces what earlier days left, so only the last one and the stock taken
+    # from that day on still count. A day whose latest overwrites differ changes nothing.
+    overwrites = _overwrite_per_day(updates).groupBy("product_id").agg(
+        F.max("_day").alias("_since"), F.max_by(F.struct("price", "quantity"), "_day").alias("_v"))
+    overwrites = cut_lineage(overwrites.select("product_id", "_since", "_v.price", "_v.quantity"))
     final_products = products.where(F.col("died").isNull()).select(*PRODUCT_SCHEMA.fieldNames())
-    final_products = changes.update_products(final_products, latest.where(~F.col("conflict"))).table
-    final_products = changes.decrement_stock(final_products, takes.where(F.col("amount").isNotNull())).table
+    final_products = changes.update_products(final_products, overwrites.drop("_since")).table
+    counted = takes.where(F.col("amount").isNotNull()).join(overwrites.select("product_id", "_since"), "product_id", "left").where(
+        F.col("_since").isNull() | (F.col("_day") >= F.col("_since")))
+    final_products = changes.decrement_stock(final_products, counted.select("product_id", "amount")).table
 
     report = (
         _event(products.where(F.col("born").isNotNull()), F.col("born"), "product_added")

@@ -1,7 +1,6 @@
 """Report jobs over a store folder, with their default parameters.
 
-Time-bounded reports run at the store's business date (:func:`lavka.runtime.business_date`),
-the day after the newest order, so reruns over one snapshot agree.
+Time-bounded reports run for the day ``as_of``, by default today.
 """
 
 from __future__ import annotations
@@ -13,14 +12,13 @@ from pyspark.sql import functions as F
 
 from lavka.functions.columns import REPORT_HEADER, REPORT_RULE, REPORT_TITLE
 from lavka.operators import reports
-from lavka.runtime import business_date, cut_lineage, new_run_dir
+from lavka.runtime import cut_lineage, new_run_dir, today
 from lavka.sources.store import load_snapshot, load_store, read_table, write_snapshot
 from lavka.model import PRODUCT
 
 
-def recent_orders_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    store = load_store(spark, store_dir)
-    return reports.recent_orders(store, business_date(store.orders))
+def recent_orders_job(spark: SparkSession, store_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return reports.recent_orders(load_store(spark, store_dir), as_of or today(spark))
 
 
 def top_products_job(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -83,7 +81,7 @@ def incremental_recent_orders_job(spark: SparkSession, store_dir: str, snapshot_
     """
     if snapshot_dir is None:
         snapshot_dir = write_snapshot(load_store(spark, store_dir), new_run_dir(spark, "snapshot"))
-    day = as_of or business_date(load_store(spark, snapshot_dir).orders)
+    day = as_of or today(spark)
     since = day - dt.timedelta(days=reports.RECENT_DAYS)
     store = load_snapshot(spark, snapshot_dir, since=since)
     return reports.recent_orders(store, day)

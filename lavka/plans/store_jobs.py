@@ -18,7 +18,7 @@ from lavka.operators import changes, reports
 from lavka.operators.audit import integrity_faults
 from lavka.plans.batch import COUNT_SCHEMA, checked_delete_entries, delete_entries
 from lavka.plans.report_jobs import export_report
-from lavka.runtime import business_date, cut_lineage, new_run_dir, now
+from lavka.runtime import cut_lineage, new_run_dir, now
 from lavka.sources.store import load_store, write_snapshot
 
 
@@ -48,12 +48,12 @@ def order_housekeeping(store: Store, as_of: dt.date) -> Housekeeping:
     """Advance old shipped orders, drop customers without orders, then purge old cancelled orders.
 
     Each step sees the one before; a customer whose last order is purged stays until the
-    next run. Intermediate order tables are checkpointed so later steps and the action
-    list read them once.
+    next run. The changed orders are one projection of the source, so later steps read that
+    instead of a written copy.
     """
     require_single_statuses(store.status, [SHIPPED, DELIVERED, CANCELLED])
     advanced = changes.advance_order_status(store.orders, store.status, as_of)
-    orders1 = cut_lineage(advanced.table)
+    orders1 = advanced.table
     dropped = changes.delete_customers_without_orders(store.customer, orders1)
     purged = changes.purge_cancelled_orders(orders1, store.status, as_of)
     actions = (
@@ -69,25 +69,25 @@ def order_housekeeping(store: Store, as_of: dt.date) -> Housekeeping:
     )
 
 
-def order_housekeeping_job(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Nightly upkeep at the business date; writes a new snapshot of orders and customers."""
+def order_housekeeping_job(spark: SparkSession, store_dir: str, as_of: dt.date, out_dir: str | None = None) -> DataFrame:
+    """Nightly upkeep for the day ``as_of``; writes a new snapshot of orders and customers."""
     store = load_store(spark, store_dir)
-    done = order_housekeeping(store, business_date(store.orders))
+    done = order_housekeeping(store, as_of)
     actions = cut_lineage(done.actions)
     write_snapshot(done.store, out_dir or new_run_dir(spark, "housekeeping"), tables=(ORDERS, CUSTOMER))
     return actions
 
 
-def monthly_sales_after_housekeeping_job(spark: SparkSession, store_dir: str) -> DataFrame:
+def monthly_sales_after_housekeeping_job(spark: SparkSession, store_dir: str, as_of: dt.date) -> DataFrame:
     store = load_store(spark, store_dir)
-    done = order_housekeeping(store, business_date(store.orders))
+    done = order_housekeeping(store, as_of)
     return reports.monthly_category_sales(done.store)
 
 
-def purge_then_drop_idle_customers_job(spark: SparkSession, store_dir: str) -> DataFrame:
+def purge_then_drop_idle_customers_job(spark: SparkSession, store_dir: str, as_of: dt.date) -> DataFrame:
     """Purge old cancelled orders, then remove customers left without any order."""
     store = load_store(spark, store_dir)
-    purged = changes.purge_cancelled_orders(store.orders, store.status, business_date(store.orders))
+    purged = changes.purge_cancelled_orders(store.orders, store.status, as_of)
     return changes.delete_customers_without_orders(store.customer, purged.table).table
 
 
@@ -131,7 +131,7 @@ def maintenance_script(store: Store, as_of: dt.date, out_dir: str) -> tuple[Stor
     product2 = cut_lineage(priced.table)
     advanced = changes.advance_order_status(store.orders, store.status, as_of)
     counts.append(("advance_order_status", advanced.affected.count()))
-    orders1 = cut_lineage(advanced.table)
+    orders1 = advanced.table
     dropped = changes.delete_customers_without_orders(store.customer, orders1)
     counts.append(("delete_customers_without_orders", dropped.affected.count()))
     purged = changes.purge_cancelled_orders(orders1, store.status, as_of)
@@ -140,11 +140,11 @@ def maintenance_script(store: Store, as_of: dt.date, out_dir: str) -> tuple[Stor
     return new_store, spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
-def maintenance_script_job(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the maintenance script at the business date and save the changed store as a new snapshot."""
+def maintenance_script_job(spark: SparkSession, store_dir: str, as_of: dt.date, out_dir: str | None = None) -> DataFrame:
+    """Run the maintenance script for the day ``as_of`` and save the changed store as a new snapshot."""
     out = out_dir or new_run_dir(spark, "maintenance")
     store = load_store(spark, store_dir)
-    new_store, counts = maintenance_script(store, business_date(store.orders), out)
+    new_store, counts = maintenance_script(store, as_of, out)
     write_snapshot(new_store, f"{out}/snapshot")
     return counts
 

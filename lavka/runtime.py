@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared checkpoint folder, size-checked broadcasts, clocks."""
+"""Session-level helpers: the shared checkpoint folder and clocks."""
 
 from __future__ import annotations
 
@@ -6,26 +6,9 @@ import datetime as dt
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-# Settings these jobs are planned for on a large cluster. Adaptive execution re-plans joins
-# from run-time sizes (broadcast when a side turns out small), merges small shuffle
-# partitions and splits skewed ones, which is how a product or customer holding a large
-# share of all orders is spread over many tasks in the star joins.
-CLUSTER_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.shuffle.partitions": "8000",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-}
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -60,15 +43,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/lavka-runs/{job}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged and adaptive execution picks the join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def today(spark: SparkSession) -> dt.date:
     """Today's date, read from Spark once so every use in a job agrees."""
     return spark.range(1).select(F.current_date().alias("d")).first()["d"]
@@ -77,19 +51,3 @@ def today(spark: SparkSession) -> dt.date:
 def now(spark: SparkSession) -> dt.datetime:
     """The current local timestamp, read from Spark once per run."""
     return spark.range(1).select(F.localtimestamp().alias("t")).first()["t"]
-
-
-def business_date(orders: DataFrame) -> dt.date:
-    """The store's business date: the day after its newest order.
-
-    A nightly job that runs after midnight sees exactly this as today's date; deriving it
-    from the snapshot makes reruns over the same snapshot give the same result. An empty
-    order table falls back to today's date.
-    """
-    newest = orders.agg(F.max(F.to_date("date_order")).alias("d")).first()["d"]
-    return newest + dt.timedelta(days=1) if newest is not None else today(orders.sparkSession)
-
-
-def scalar_or_null(df: DataFrame, col: str) -> Column:
-    """An uncorrelated scalar subquery over ``df[col]``: NULL for no row, an error for several."""
-    return df.select(col).scalar()

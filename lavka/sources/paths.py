@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -16,6 +18,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def any_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches a pattern such as ``folder/batch_id=*``."""
+    fs, hpath = _fs_path(spark, pattern)
+    return bool(fs.globStatus(hpath))
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file atomically enough for a commit marker (fails if it exists)."""
     fs, hpath = _fs_path(spark, path)
@@ -26,6 +34,22 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def write_whole(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``df`` as the new Parquet folder ``path``, which appears only once it is complete.
+
+    The files are written beside it under a name that Spark's readers skip, then the folder is
+    renamed. What an interrupted run leaves under such a name is never read.
+    """
+    spark = df.sparkSession
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    unfinished = f"{parent}/_unfinished-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(unfinished)
+    fs, source = _fs_path(spark, unfinished)
+    if not fs.rename(source, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)):
+        raise FileExistsError(f"could not publish {path}")
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):

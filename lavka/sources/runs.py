@@ -1,9 +1,9 @@
-"""Per-job state folders: an append-only log of what each committed run applied.
+"""Per-job state folders: a log of what each committed run applied, one folder per run.
 
-One append per run carries both the keys the run applied and the snapshot folder it
-wrote (a row with NULL keys marks a run that applied nothing), so the log and the
-newest snapshot can never disagree: a run that stopped before its append left no trace,
-and its rerun starts from the same state.
+The folder of a run appears at once and whole. It carries both the keys the run applied and
+the snapshot folder it wrote (a row with NULL keys marks a run that applied nothing), so the
+log and the newest snapshot can never disagree: a run that stopped before its folder appeared
+left no trace, and its rerun starts from the same state.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lavka.sources.paths import path_exists
+from lavka.sources.paths import any_exists, write_whole
 
 RUN = "run"
 SNAPSHOT = "snapshot"
@@ -28,7 +28,7 @@ class RunLog:
         self.schema = StructType([StructField(RUN, LongType()), StructField(SNAPSHOT, StringType())] + keys.fields)
 
     def _rows(self) -> DataFrame:
-        if path_exists(self.spark, self.path):
+        if any_exists(self.spark, f"{self.path}/{RUN}=*"):
             return self.spark.read.schema(self.schema).parquet(self.path)
         return self.spark.createDataFrame([], self.schema)
 
@@ -43,9 +43,7 @@ class RunLog:
         return row["s"] if row else None
 
     def commit(self, keys: DataFrame, snapshot: str) -> None:
-        """Record a run: its applied keys and its snapshot folder, in one append."""
-        run = time.time_ns()
+        """Record a run: its applied keys and its snapshot folder, in one folder of the log."""
         marker = self.spark.createDataFrame([(None,) * len(self.keys.fields)], self.keys)
         rows = keys.select(*self.keys.fieldNames()).unionByName(marker)
-        rows.select(F.lit(run).alias(RUN), F.lit(snapshot).alias(SNAPSHOT), *self.keys.fieldNames()).write.mode(
-            "append").parquet(self.path)
+        write_whole(rows.select(F.lit(snapshot).alias(SNAPSHOT), *self.keys.fieldNames()), f"{self.path}/{RUN}={time.time_ns()}")

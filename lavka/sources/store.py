@@ -100,7 +100,8 @@ def write_snapshot(store: Store, folder: str, tables: tuple[str, ...] = (PRODUCT
         writer = df.write.mode("errorifexists")
         if name == ORDERS:
             df = df.withColumn(MONTH_COLUMN, F.trunc(F.to_date("date_order"), "month"))
-            writer = df.sortWithinPartitions(MONTH_COLUMN).write.mode("errorifexists").partitionBy(MONTH_COLUMN)
+            # Gather each month in few tasks, so that it becomes few files; large months are split again.
+            writer = df.hint("rebalance", MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN).write.mode("errorifexists").partitionBy(MONTH_COLUMN)
         writer.parquet(table_path(folder, name))
     write_marker(spark, f"{folder.rstrip('/')}/{COMMIT_MARKER}", ",".join(tables))
     return folder

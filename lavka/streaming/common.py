@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lavka.sources.paths import path_exists
+from lavka.sources.paths import any_exists, path_exists, write_whole
 
 BATCH = "batch_id"
 
@@ -28,10 +28,12 @@ def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSe
     return child
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet files of ``source_dir`` as a stream, oldest file first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def read_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files of ``source_dir`` as a stream, oldest file first; a batch takes all new files unless limited."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def batch_path(folder: str, name: str, batch_id: int) -> str:
@@ -42,22 +44,18 @@ def write_batch(df: DataFrame, folder: str, name: str, batch_id: int, partition_
     """Write one micro-batch's rows once.
 
     A batch replayed after its output was committed finds the commit marker and leaves
-    that output as it is: the replay would write the same rows. A write that failed before
-    committing left no data files, so the replay simply writes them.
+    that output as it is: the replay would write the same rows. Rows appear all at once,
+    so a write that stopped half way leaves nothing that a reader or the replay would see.
     """
     path = batch_path(folder, name, batch_id)
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    if not path_exists(df.sparkSession, path):
+        write_whole(df, path, partition_by)
 
 
 def earlier_batches(spark: SparkSession, folder: str, name: str, batch_id: int, schema: str) -> DataFrame:
     """Rows written by batches before ``batch_id`` (a replayed batch ignores its own partial output)."""
     path = f"{folder.rstrip('/')}/{name}"
-    if not path_exists(spark, path):
+    if not any_exists(spark, f"{path}/{BATCH}=*"):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
 
@@ -65,7 +63,7 @@ def earlier_batches(spark: SparkSession, folder: str, name: str, batch_id: int,
 def latest_rows(spark: SparkSession, folder: str, name: str, keys: list[str]) -> DataFrame | None:
     """The newest batch's row per key across all batches, or None before the first batch."""
     path = f"{folder.rstrip('/')}/{name}"
-    if not path_exists(spark, path):
+    if not any_exists(spark, f"{path}/{BATCH}=*"):
         return None
     rows = spark.read.parquet(path)
     values = [c for c in rows.columns if c not in keys and c != BATCH]

@@ -21,7 +21,7 @@ from lavka.operators import changes
 from lavka.operators.feeds import REQUEST_VALUES
 from lavka.operators.keys import assign_ids, max_id
 from lavka.operators.reports import finish_monthly_sales, sales_order
-from lavka.runtime import broadcast_if_small, cut_lineage
+from lavka.runtime import cut_lineage
 from lavka.sources.store import load_store, read_table
 from lavka.streaming.common import (
     earlier_batches,
@@ -42,7 +42,7 @@ REQUEST_LATENESS_DAYS = 7
 def _known_ids(table: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Ids of ``table`` among the batch's ``keys``: the bounded batch side is broadcast and the
     dimension is scanned without a shuffle."""
-    wanted = broadcast_if_small(keys.select(F.col(key).alias("id")).where(F.col("id").isNotNull()).distinct())
+    wanted = keys.select(F.col(key).alias("id")).where(F.col("id").isNotNull()).distinct()
     return table.select("id").join(wanted, "id", "left_semi").select(F.col("id").alias(key)).withColumn(flag, F.lit(True))
 
 

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from lavka.__main__ import JOBS, main
 from tests.conftest import data_dir
 
@@ -16,3 +18,8 @@ def test_runner_writes_result(spark):
 
 def test_runner_knows_every_store_job():
     assert {"recent_orders", "change_batch", "daily_feed_replay", "projected_stock"} <= set(JOBS)
+
+
+def test_jobs_that_delete_need_a_date():
+    with pytest.raises(SystemExit):
+        main(["purge_cancelled_orders", "store"])

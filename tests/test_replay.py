@@ -5,6 +5,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lavka.plans.replay import FEEDS, daily_feed_replay
 from lavka.sources.store import load_store, read_feed
@@ -68,7 +69,6 @@ def brute_force_replay(folder):
         put("d", r["requested_at"].date(), r)
     next_p, next_c, next_o = max(products) + 1, max(customers) + 1, max(orders) + 1
     first_new_order = next_o
-    updates, taken = [], {}
     for day in sorted(by_day):
         ev = by_day[day]
         for r in sorted(ev.get("p", []), key=lambda r: r["src_seq"]):
@@ -85,27 +85,22 @@ def brute_force_replay(folder):
                 orders[next_o] = {"id": next_o, "product_id": r["product_id"], "customer_id": r["customer_id"],
                                   "date_order": r["arrived_at"], "quantity": r["quantity"], "status_id": r["status_id"]}
                 next_o += 1
-        updates += [r for r in ev.get("u", []) if r["product_id"] in products]
+        overwrites = {}
+        for r in ev.get("u", []):
+            if r["product_id"] in products:
+                overwrites.setdefault(r["product_id"], []).append(r)
+        for pid, rows in overwrites.items():
+            top = max(r["changed_at"] for r in rows)
+            values = {(r["price"], r["quantity"]) for r in rows if r["changed_at"] == top}
+            if len(values) == 1:
+                products[pid]["price"], products[pid]["quantity"] = next(iter(values))
         for r in ev.get("s", []):
-            if r["product_id"] in products and r["amount"] is not None:
-                taken[r["product_id"]] = taken.get(r["product_id"], 0) + r["amount"]
+            if r["product_id"] in products and r["amount"] is not None and products[r["product_id"]]["quantity"] is not None:
+                products[r["product_id"]]["quantity"] -= r["amount"]
         for r in ev.get("d", []):
             orders.pop(r["order_id"], None)
             products.pop(r["product_id"], None)
             customers.pop(r["customer_id"], None)
-    latest = {}
-    for r in updates:
-        latest.setdefault(r["product_id"], []).append(r)
-    for pid, rows in latest.items():
-        if pid not in products:
-            continue
-        top = max(r["changed_at"] for r in rows)
-        values = {(r["price"], r["quantity"]) for r in rows if r["changed_at"] == top}
-        if len(values) == 1:
-            products[pid]["price"], products[pid]["quantity"] = next(iter(values))
-    for pid, amount in taken.items():
-        if pid in products and products[pid]["quantity"] is not None:
-            products[pid]["quantity"] -= amount
     return products, customers, orders, next_o - first_new_order
 
 
@@ -133,3 +128,19 @@ def test_replay_matches_day_by_day(spark, folder):
     assert_same(rows_of(replay.store.orders.select(o_cols)), _rows(orders, o_cols))
     got = replay.report.where("event = 'order_accepted'").groupBy().sum("n_rows").first()[0]
     assert got == accepted
+
+
+def test_stock_follows_the_days(spark):
+    """Take 5, later overwrite to 25; overwrite to 10, tied overwrites a day later, then take 3. Made-up rows."""
+    d = data_dir("odd")
+    store = load_store(spark, d)
+    store = store.with_(product=spark.createDataFrame([(1, "a", 1, 9, "c"), (2, "b", 1, 9, "c")], "id long, description string, price int, quantity int, category string")
+                        .withColumn("price", F.col("price").cast("decimal(12,2)")))
+    feeds = {n: read_feed(spark, d, n).limit(0) for n in FEEDS}
+    at = lambda day: f"2024-01-0{day} 10:00:00"
+    feeds["product_update"] = spark.createDataFrame(
+        [(1, 1, 25, at(3)), (2, 1, 10, at(1)), (2, 1, 50, at(2)), (2, 1, 60, at(2))], "product_id long, price int, quantity int, changed_at string"
+    ).selectExpr("product_id", "cast(price as decimal(12,2)) price", "quantity", "cast(changed_at as timestamp_ntz) changed_at")
+    feeds["stock_take"] = spark.createDataFrame([(1, 5, at(1)), (2, 3, at(4))], "product_id long, amount int, taken_at string").selectExpr(
+        "product_id", "amount", "cast(taken_at as timestamp_ntz) taken_at")
+    assert {r["id"]: r["quantity"] for r in daily_feed_replay(store, feeds).store.product.collect()} == {1: 25, 2: 7}

@@ -96,8 +96,9 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_
     place = F.struct("id", "n")
     same_bytes = emit(wanted).groupBy("hash", "chunk").agg(F.count("*").alias("n"), F.min(place).alias("first"))
     # A hash that stands for two different chunks (never seen in practice) removes neither.
-    repeated = (same_bytes.groupBy("hash").agg(F.count("*").alias("bodies"), F.sum("n").alias("n"), F.min("first").alias("first"))
-                .where("bodies = 1 and n > 1").select("hash", "first"))
+    # Stored, so that the join below reads both sides from a shuffle and can split a hot chunk.
+    repeated = stored(same_bytes.groupBy("hash").agg(F.count("*").alias("bodies"), F.sum("n").alias("n"), F.min("first").alias("first"))
+                .where("bodies = 1 and n > 1").select("hash", "first"), "repeated-chunks")
     later = places.join(repeated, "hash").where(~F.struct("id", "n").eqNullSafe(F.col("first")))
     removed = later.groupBy("id").agg(F.collect_set(F.struct("n", "hash")).alias("__removed")).withColumnRenamed("id", "__id")
 

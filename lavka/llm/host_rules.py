@@ -76,8 +76,9 @@ def judged(docs: DataFrame, text: str = "text", key: str = "doc_id", host: str =
     hosts = (rows.where("host is not null").groupBy("host")
              .agg(F.count("*").alias("n"), F.count_if("failed").alias("n_failed")))
     prior_failed, prior_kept = beta_prior(hosts)
-    rates = hosts.select(F.col("host").alias("of_host"), (
-        (F.col("n_failed") + prior_failed) / (F.col("n") + prior_failed + prior_kept)).alias("host_failure_rate"))
+    # Stored, so that Spark knows its size before it plans the join and a small table costs no shuffle.
+    rates = stored(hosts.select(F.col("host").alias("of_host"), (
+        (F.col("n_failed") + prior_failed) / (F.col("n") + prior_failed + prior_kept)).alias("host_failure_rate")), "host-rates")
     return (rows.join(rates, F.col("host") == F.col("of_host"), "left")
             .select(key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & (F.coalesce("host_failure_rate", F.lit(0.0)) <= most_failing)).alias("kept"),

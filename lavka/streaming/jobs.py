@@ -198,7 +198,7 @@ def stream_daily_order_requests(spark: SparkSession, source_dir: str, out_dir: s
         # State is kept per request month; months wholly before the watermark are not read again.
         keep_from = None if cutoff is None else F.lit(cutoff.replace(day=1).isoformat()).cast("date")
         firsts = cut_lineage(new_first_arrivals(rows, batch_id, out_dir, "src_seq", ["src_seq"] + REQUEST_VALUES,
-                                                F.trunc(F.to_date("requested_at"), "month"), "date", keep_from))
+                                                F.trunc(F.to_date("requested_at"), "month"), "date", by_key=False, keep_from=keep_from))
         inc = firsts.groupBy(F.to_date("requested_at").alias("day")).agg(
             F.count(F.lit(1)).alias("requests"), F.sum("quantity").alias("units"))
         before = earlier_batches(spark, out_dir, "days", batch_id, "day date, requests bigint, units bigint, batch_id int")

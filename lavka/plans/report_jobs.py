@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lavka.functions.columns import REPORT_HEADER, REPORT_RULE, REPORT_TITLE
+from lavka.functions.columns import REPORT_HEADER, REPORT_RULE
 from lavka.operators import reports
 from lavka.runtime import cut_lineage, new_run_dir, today
 from lavka.sources.store import load_snapshot, load_store, read_table, write_snapshot
@@ -49,7 +49,7 @@ def export_report(lines: DataFrame, folder: str) -> str:
     """
     spark = lines.sparkSession
     head = spark.createDataFrame(
-        [(-3, REPORT_TITLE), (-2, REPORT_HEADER), (-1, REPORT_RULE)], "pos int, value string")
+        [(-3, f"The {lines.count()} newest orders"), (-2, REPORT_HEADER), (-1, REPORT_RULE)], "pos int, value string")
     body = lines.select(
         (F.row_number().over(_report_order()) - 1).alias("pos"), F.col("line").alias("value"))
     head.unionByName(body).repartition(1).sortWithinPartitions("pos").select("value").write.mode(

@@ -90,13 +90,13 @@ def test_approx_top_products_bounds(spark, folder):
 
 
 def test_order_report_file_has_title_header_rule_then_lines(spark):
-    from lavka.functions.columns import REPORT_HEADER, REPORT_RULE, REPORT_TITLE
+    from lavka.functions.columns import REPORT_HEADER, REPORT_RULE
     from lavka.plans import report_jobs
 
     out = os.path.join(scratch(), "report")
     lines = [r.line for r in report_jobs.order_report_lines_job(spark, data_dir("odd"), out).collect()]
     text = [r.value for r in spark.read.text(out).collect()]
-    assert text == [REPORT_TITLE, REPORT_HEADER, REPORT_RULE] + lines
+    assert text == ["The 5 newest orders", REPORT_HEADER, REPORT_RULE] + lines
 
 
 def test_incremental_scan_prunes_months(spark):

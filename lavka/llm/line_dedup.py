@@ -1,106 +1,150 @@
 """Removal of passages that repeat across a collection, by content-defined chunks of lines.
 
-A text is cut into chunks of lines where a rolling hash over neighbouring line hashes says so.
-The cuts depend on the lines around them only, so a passage is cut alike wherever it stands.
-Lines of ordinary paragraph length are chunks of their own. Of each chunk that occurs more than
-once in the collection, the first occurrence (smallest document id, then position) stays.
+A text is read as lines, and a line of prose as its clauses. A rolling hash over the hashes of
+neighbouring lines says where a chunk ends; the cuts depend on the lines around them only, so a
+passage is cut alike wherever it stands, also in the middle of a paragraph. A chunk that occurs
+more than once in the collection marks a copy of its first occurrence (smallest document id,
+then position). From there the copy is followed to both sides, line by line, and taken out if it
+is long enough to be a passage; the first occurrence stays.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lavka.llm.tables import fields, per_text, stored, utf8
+from lavka.llm.tables import fields, per_text, stored
 
-LINES_PER_CHUNK = 3
+# Short chunks find short passages and make more rows to compare.
+LINES_PER_CHUNK = 2
+# Shorter chunks are stock phrases, which do not show that a passage was copied.
+CHUNK_WORDS = 5
+# A long line is a chunk of its own, so that it is found between any neighbours.
 LONG_LINE_WORDS = 20
+PASSAGE_WORDS = 30
 # Bits of the filter of repeated hashes that every task receives: 8 MB whatever the input. False
 # hits only cost transfer; the comparison of bytes sorts them out.
 FILTER_BITS = 1 << 26
 _MULTIPLIER = 0x9E3779B97F4A7C15
-
-
-def chunks(text: bytes, lines_per_chunk: int = LINES_PER_CHUNK, long_line_words: int = LONG_LINE_WORDS) -> list[tuple[bytes, int]]:
-    """The text's chunks in order, each with its number of lines; joined by newlines they give the text."""
-    found, open_lines, before = [], [], 0
-
-    def close():
-        if open_lines:
-            found.append((b"\n".join(open_lines), len(open_lines)))
-            open_lines.clear()
-
-    for line in text.split(b"\n"):
-        if line.count(b" ") + 1 >= long_line_words:
-            close()
-            found.append((line, 1))
-            before = 0
-            continue
-        open_lines.append(line)
-        here = xxhash.xxh64_intdigest(line)
-        rolled = (before * _MULTIPLIER + here) * _MULTIPLIER % (1 << 64)
-        before = here
-        if (rolled >> 40) % lines_per_chunk == 0:
-            close()
-    close()
-    return found
-
-
-def _removable(chunk: bytes, n_lines: int, long_line_words: int) -> bool:
-    """A short single line may repeat (headings, sign-offs); passages may not."""
-    if n_lines == 1:
-        return chunk.count(b" ") + 1 >= long_line_words
-    return sum(1 for x in chunk.split(b"\n") if x.strip()) > 1
-
-
-def _hash(chunk: bytes) -> int:
+_LINE_END = re.compile(r"(\n|(?<=[.!?…,;:]) )")
+
+
+class Lines:
+    """A text as lines and clauses with their hashes, and its chunks as ``(start, end)`` over them."""
+
+    def __init__(self, text: str, lines_per_chunk: int = LINES_PER_CHUNK):
+        parts = _LINE_END.split(text)
+        self.lines, self.ends = parts[::2], parts[1::2]
+        self.hashes = [xxhash.xxh64_intdigest(x) - (1 << 63) for x in self.lines]
+        cut_below = (1 << 24) // lines_per_chunk
+        self.chunks, start, before = [], 0, 0
+        for i, (line, here) in enumerate(zip(self.lines, self.hashes, strict=True)):
+            alone = line.count(" ") + 1 >= LONG_LINE_WORDS
+            if alone and start < i:
+                self.chunks.append((start, i))
+                start = i
+            if alone or i + 1 == len(self.lines) or ((before * _MULTIPLIER + here) * _MULTIPLIER >> 40) & 0xFFFFFF < cut_below:
+                self.chunks.append((start, i + 1))
+                start = i + 1
+            before = 0 if alone else here
+
+    def words(self, start: int, end: int) -> int:
+        return sum(x.count(" ") + 1 for x in self.lines[start:end] if x)
+
+    def text(self, start: int, end: int) -> str:
+        """The lines joined by newlines, whatever stood between them."""
+        return "\n".join(self.lines[start:end])
+
+    def beside(self, n: int) -> tuple[list[int], list[int]]:
+        """Hashes of the lines of the chunks before and after chunk ``n``, the nearest first."""
+        (start, _), (_, end) = self.chunks[max(n - 1, 0)], self.chunks[min(n + 1, len(self.chunks) - 1)]
+        return self.hashes[start:self.chunks[n][0]][::-1], self.hashes[self.chunks[n][1]:end]
+
+    def without(self, copies: list[tuple[int, int, list[int], list[int]]], passage_words: int = PASSAGE_WORDS) -> tuple[str, int]:
+        """The text without the passages around ``copies``, and how many lines they had.
+
+        A copy is the start and end of a chunk, and the lines beside its first occurrence.
+        """
+        gone = np.zeros(len(self.lines) + 2, bool)  # shifted by one, with an edge on both sides
+        for start, end, before, after in copies:
+            left = next((k for k, h in enumerate(before) if k >= start or self.hashes[start - 1 - k] != h), len(before))
+            right = next((k for k, h in enumerate(after) if end + k >= len(self.hashes) or self.hashes[end + k] != h), len(after))
+            gone[start - left + 1:end + right + 1] = True
+        edges = np.flatnonzero(gone[1:] != gone[:-1]).reshape(-1, 2).tolist()
+        for start, end in edges:
+            if self.words(start, end) < passage_words:
+                gone[start + 1:end + 1] = False
+        kept = np.flatnonzero(~gone[1:-1]).tolist()
+        found = "".join([(self.ends[i - 1] if n else "") + self.lines[i] for n, i in enumerate(kept)])
+        return found, len(self.lines) - len(kept)
+
+    def marks(self) -> Iterator[tuple[int, int, str]]:
+        """Number, start and text of every chunk that is long enough to show a copy."""
+        for n, (start, end) in enumerate(self.chunks):
+            if self.words(start, end) >= CHUNK_WORDS:
+                yield n, start, self.text(start, end)
+
+
+def _hash(chunk: str) -> int:
     return xxhash.xxh64_intdigest(chunk) - (1 << 63)
 
 
 def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id",
-                           lines_per_chunk: int = LINES_PER_CHUNK, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
-    """All rows and columns of ``docs`` with repeated chunks taken out of ``text``, plus ``removed_lines``.
+                           lines_per_chunk: int = LINES_PER_CHUNK, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """All rows and columns of ``docs`` with repeated passages taken out of ``text``, plus ``removed_lines``.
 
-    Texts without a repeated chunk come back unchanged, NULL as NULL; a text whose chunks all
-    repeat earlier ones becomes empty. Rows that share an id count as one document, whose
+    A passage is a run of lines or clauses with at least ``passage_words`` words together.
+    Texts without a repeated passage come back unchanged, NULL as NULL; a text that wholly
+    repeats earlier ones becomes empty. Rows that share an id count as one document, whose
     chunks do not repeat each other at the same place. NULL is the smallest id. A column of
     ``docs`` named ``removed_lines`` is replaced.
     """
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    id_type = docs.schema[key].dataType
-    cut = lambda x: [(n, c, lines) for n, (c, lines) in enumerate(chunks(x, lines_per_chunk, long_line_words))
-                     if _removable(c, lines, long_line_words)]
-
-    def emit(wanted=None):
-        """(id, n, hash) of each removable chunk, or, for the hashes in a filter, its bytes too."""
-        def run(batches):
-            bits = wanted and np.frombuffer(wanted.value, np.uint8)
-            for batch in batches:
-                rows, n, hashes, bodies = [], [], [], []
-                for row, x in enumerate(utf8(batch["text"])):
-                    for number, chunk, _ in cut(x):
-                        h = _hash(chunk)
-                        if bits is None or bits[h % FILTER_BITS >> 3] >> (h & 7) & 1:
-                            rows.append(row), n.append(number), hashes.append(h)
-                            bodies.append(chunk if wanted else None)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(pa.array(rows, pa.int64())), pa.array(n, pa.int32()), pa.array(hashes, pa.int64()),
-                     pa.array(bodies, pa.binary())], names=["id", "n", "hash", "chunk"])
-        return per_text(source, run, f"id {id_type.simpleString()}, n int, hash long, chunk binary")
-
-    places = stored(emit().drop("chunk"), "chunk-places")
-    wanted = docs.sparkSession.sparkContext.broadcast(_filter(places))
-    place = F.struct("id", "n")
-    same_bytes = emit(wanted).groupBy("hash", "chunk").agg(F.count("*").alias("n"), F.min(place).alias("first"))
+    id_type = docs.schema[key].dataType.simpleString()
+
+    def places(batches):
+        for batch in batches:
+            rows, at, hashes = [], [], []
+            for row, x in enumerate(batch["text"].to_pylist()):
+                for _, start, chunk in Lines(x or "", lines_per_chunk).marks():
+                    rows.append(row), at.append(start), hashes.append(_hash(chunk))
+            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(rows, pa.int64())), pa.array(at, pa.int32()),
+                                              pa.array(hashes, pa.int64())], names=["id", "at", "hash"])
+
+    placed = stored(per_text(source, places, f"id {id_type}, at int, hash long"), "chunk-places")
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter(placed))
+
+    def bodies(batches):
+        bits = np.frombuffer(wanted.value, np.uint8)
+        for batch in batches:
+            rows, found = [], []
+            for row, x in enumerate(batch["text"].to_pylist()):
+                own = Lines(x or "", lines_per_chunk)
+                for n, start, chunk in own.marks():
+                    h = _hash(chunk)
+                    if bits[h % FILTER_BITS >> 3] >> (h & 7) & 1:
+                        rows.append(row), found.append((start, h, chunk, *own.beside(n)))
+            at, hashes, chunks, before, after = zip(*found, strict=True) if found else [()] * 5
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(rows, pa.int64())), pa.array(at, pa.int32()), pa.array(hashes, pa.int64()), pa.array(chunks, pa.string()),
+                 pa.array(before, pa.list_(pa.int64())), pa.array(after, pa.list_(pa.int64()))],
+                names=["id", "at", "hash", "chunk", "before", "after"])
+
+    same_bytes = (per_text(source, bodies, f"id {id_type}, at int, hash long, chunk string, before array<long>, after array<long>")
+                  .groupBy("hash", "chunk").agg(F.count("*").alias("n"), F.min(F.struct("id", "at", "before", "after")).alias("first")))
     # A hash that stands for two different chunks (never seen in practice) removes neither.
     # Stored, so that the join below reads both sides from a shuffle and can split a hot chunk.
     repeated = stored(same_bytes.groupBy("hash").agg(F.count("*").alias("bodies"), F.sum("n").alias("n"), F.min("first").alias("first"))
-                .where("bodies = 1 and n > 1").select("hash", "first"), "repeated-chunks")
-    later = places.join(repeated, "hash").where(~F.struct("id", "n").eqNullSafe(F.col("first")))
-    removed = later.groupBy("id").agg(F.collect_set(F.struct("n", "hash")).alias("__removed")).withColumnRenamed("id", "__id")
+                      .where("bodies = 1 and n > 1").select("hash", "first"), "repeated-chunks")
+    later = placed.join(repeated, "hash").where(~F.struct("id", "at").eqNullSafe(F.struct("first.id", "first.at")))
+    copies = (later.groupBy("id").agg(F.collect_set(F.struct("at", "hash", "first.before", "first.after")).alias("__copies"))
+              .withColumnRenamed("id", "__id"))
 
     rest = docs.drop("removed_lines")
     columns = rest.columns
@@ -108,23 +152,21 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_
     def strip(batches):
         for batch in batches:
             texts, gone = [], []
-            for x, listed in zip(batch[text].to_pylist(), batch["__removed"].to_pylist(), strict=True):
+            for x, listed in zip(batch[text].to_pylist(), batch["__copies"].to_pylist(), strict=True):
                 lost = 0
                 if listed and x:
-                    listed = {(r["n"], r["hash"]) for r in listed}
-                    kept = []
-                    for n, (chunk, lines) in enumerate(chunks(x.encode(), lines_per_chunk, long_line_words)):
-                        if (n, _hash(chunk)) in listed:
-                            lost += lines
-                        else:
-                            kept.append(chunk)
-                    x = b"\n".join(kept).decode() if lost else x
+                    own = Lines(x, lines_per_chunk)
+                    ends = dict(own.chunks)
+                    # Rows that share an id may have different texts, so each copy is looked up by its hash.
+                    left, lost = own.without([(r["at"], ends[r["at"]], r["before"], r["after"]) for r in listed
+                                              if r["at"] in ends and _hash(own.text(r["at"], ends[r["at"]])) == r["hash"]], passage_words)
+                    x = left if lost else x
                 texts.append(x), gone.append(lost)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if c == text else batch[c] for c in columns] + [pa.array(gone, pa.int64())],
                 names=[*columns, "removed_lines"])
 
-    joined = rest.join(removed, F.col(key).eqNullSafe(F.col("__id")), "left").drop("__id")
+    joined = rest.join(copies, F.col(key).eqNullSafe(F.col("__id")), "left").drop("__id")
     return per_text(joined, strip, f"{fields(rest, columns)}, removed_lines long")
 
 

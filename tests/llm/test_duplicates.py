@@ -86,6 +86,21 @@ def test_repeated_passages_stay_once(spark):
         assert len([x for x in left if x in lines]) < len(lines) / 3  # only the rim of the passage is cut differently
 
 
+def test_passages_inside_paragraphs_and_across_short_lines(spark):
+    def prose(name, n):  # invented clauses of five words
+        return [" ".join(f"{name}{i}w{k}" for k in range(5)) + ("." if i % 3 == 2 else ",") for i in range(n)]
+
+    shared = prose("shared", 24)
+    own = {i: (" " if i % 2 else "\n").join([*prose(f"a{i}", 9), *shared, *prose(f"b{i}", 9)]) for i in range(4)}
+    own |= {i + 10: " ".join(prose(f"c{i}", 12) + shared[:3] + prose(f"d{i}", 12)) for i in range(3)}  # too short for a passage
+    rows = line_dedup.remove_repeated_chunks(spark.createDataFrame(list(own.items()), "doc_id long, text string")).collect()
+    left = {r["doc_id"]: r["text"] for r in rows}
+    assert all(left[i] == own[i] for i in (0, 10, 11, 12))
+    for i in (1, 2, 3):
+        assert sum(x in left[i] for x in shared) <= 1
+        assert all(x in left[i] for x in prose(f"a{i}", 9) + prose(f"b{i}", 9))
+
+
 def test_short_single_lines_may_repeat(spark):
     docs = spark.createDataFrame([(i, f"All rights reserved\n{' '.join(f'{i}x{j}' for j in range(30))}") for i in range(4)], "doc_id long, text string")
     assert all(r["removed_lines"] == 0 for r in line_dedup.remove_repeated_chunks(docs).collect())

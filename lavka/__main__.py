@@ -22,6 +22,7 @@ from lavka.plans import (
     sketch_jobs,
     store_io_jobs,
     store_jobs,
+    timeline_jobs,
 )
 
 JOBS = {
@@ -35,6 +36,11 @@ JOBS = {
     "incremental_recent_orders": report_jobs.incremental_recent_orders_job,
     "order_status_funnel": report_jobs.order_status_funnel_job,
     "projected_stock": report_jobs.projected_stock_job,
+    "freeze_order_prices": timeline_jobs.freeze_order_prices_job,
+    "stock_ledger": timeline_jobs.stock_ledger_job,
+    "allocate_stock_to_orders": timeline_jobs.allocate_stock_to_orders_job,
+    "customer_retention": timeline_jobs.customer_retention_job,
+    "unify_categories": timeline_jobs.unify_categories_job,
     "insert_products": change_jobs.insert_products_job,
     "insert_customers": change_jobs.insert_customers_job,
     "create_orders": change_jobs.create_orders_job,

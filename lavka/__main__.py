@@ -41,6 +41,7 @@ JOBS = {
     "allocate_stock_to_orders": timeline_jobs.allocate_stock_to_orders_job,
     "customer_retention": timeline_jobs.customer_retention_job,
     "unify_categories": timeline_jobs.unify_categories_job,
+    "merge_duplicate_customers": timeline_jobs.merge_duplicate_customers_job,
     "insert_products": change_jobs.insert_products_job,
     "insert_customers": change_jobs.insert_customers_job,
     "create_orders": change_jobs.create_orders_job,

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lavka.model import PRODUCT
-from lavka.operators import timeline
+from lavka.model import CUSTOMER, ORDERS, PRODUCT
+from lavka.operators import persons, timeline
 from lavka.runtime import new_run_dir
 from lavka.sources.store import load_store, read_feed, read_table, write_snapshot
 
@@ -37,3 +37,10 @@ def unify_categories_job(spark: SparkSession, store_dir: str, out_dir: str | Non
     folder = write_snapshot(store.with_(product=timeline.unify_categories(store.product)),
                             out_dir or new_run_dir(spark, "categories"), tables=(PRODUCT,))
     return read_table(spark, folder, PRODUCT)
+
+
+def merge_duplicate_customers_job(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write customers and orders with one customer per person as a new snapshot; returns what became of each customer."""
+    merged, report = persons.merge_duplicate_customers(load_store(spark, store_dir))
+    write_snapshot(merged, out_dir or new_run_dir(spark, "merged-customers"), tables=(CUSTOMER, ORDERS))
+    return report

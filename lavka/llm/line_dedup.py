@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lavka.llm.tables import fields, per_text, stored
+from lavka.llm.tables import UNSPACED, fields, per_text, stored
 
 # Short chunks find short passages and make more rows to compare.
 LINES_PER_CHUNK = 2
-# Shorter chunks are stock phrases, which do not show that a passage was copied.
+# Fewer words are a stock phrase, which does not show that a passage was copied. A shorter chunk
+# is compared together with the lines after it, unless one of the chunks just before it is longer:
+# copies are followed from there.
 CHUNK_WORDS = 5
+FOLLOWED_CHUNKS = 2
 # A long line is a chunk of its own, so that it is found between any neighbours.
 LONG_LINE_WORDS = 20
 PASSAGE_WORDS = 30
@@ -33,38 +37,71 @@ PASSAGE_WORDS = 30
 FILTER_BITS = 1 << 26
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _LINE_END = re.compile(r"(\n|(?<=[.!?…,;:]) )")
+# Without spaces between words, punctuation needs none after it, and a space ends a clause.
+_UNSPACED = re.compile(f"[{UNSPACED}]")
+_UNSPACED_LINE_END = re.compile(rf"(\n|(?<=[.!?…,;:。！？，、；：．{UNSPACED}]) |(?<=[。！？，、；：．])(?!\s|$))")
 
 
 class Lines:
     """A text as lines and clauses with their hashes, and its chunks as ``(start, end)`` over them."""
 
     def __init__(self, text: str, lines_per_chunk: int = LINES_PER_CHUNK):
-        parts = _LINE_END.split(text)
+        unspaced = not text.isascii() and _UNSPACED.search(text)
+        parts = (_UNSPACED_LINE_END if unspaced else _LINE_END).split(text)
         self.lines, self.ends = parts[::2], parts[1::2]
         self.hashes = [xxhash.xxh64_intdigest(x) - (1 << 63) for x in self.lines]
+        sizes = [x.count(" ") + 1 if x else 0 for x in self.lines]
+        if unspaced:  # every character of such a script counts as a word
+            sizes = [max(n, len(_UNSPACED.findall(x))) for n, x in zip(sizes, self.lines, strict=True)]
+        self.words_before = [0, *accumulate(sizes)]
         cut_below = (1 << 24) // lines_per_chunk
         self.chunks, start, before = [], 0, 0
-        for i, (line, here) in enumerate(zip(self.lines, self.hashes, strict=True)):
-            alone = line.count(" ") + 1 >= LONG_LINE_WORDS
+        for i, (size, here) in enumerate(zip(sizes, self.hashes, strict=True)):
+            alone = size >= LONG_LINE_WORDS
             if alone and start < i:
                 self.chunks.append((start, i))
                 start = i
-            if alone or i + 1 == len(self.lines) or ((before * _MULTIPLIER + here) * _MULTIPLIER >> 40) & 0xFFFFFF < cut_below:
+            if alone or i + 1 == len(sizes) or ((before * _MULTIPLIER + here) * _MULTIPLIER >> 40) & 0xFFFFFF < cut_below:
                 self.chunks.append((start, i + 1))
                 start = i + 1
             before = 0 if alone else here
+        self._choose()
+
+    def _choose(self) -> None:
+        """Choose the chunks to compare, and let them reach over the lines after them until they have ``CHUNK_WORDS`` words."""
+        words, reach = self.words_before, 0
+        self.compared, self.back, short = [], [], 0
+        for n, (start, end) in enumerate(self.chunks):
+            # Where the chunks begin that are too short to be found for certain, and the one before them.
+            self.back.append(self.chunks[max(n - 1 - short, 0)][0])
+            reach = max(reach, end)
+            if words[end] - words[start] >= CHUNK_WORDS:
+                short = 0
+                self.compared.append(n)
+                continue
+            while words[reach] - words[start] < CHUNK_WORDS and reach + 1 < len(words):
+                reach += 1
+            self.chunks[n] = start, reach
+            if short == FOLLOWED_CHUNKS:
+                self.compared.append(n)
+            short = min(short + 1, FOLLOWED_CHUNKS)
 
     def words(self, start: int, end: int) -> int:
-        return sum(x.count(" ") + 1 for x in self.lines[start:end] if x)
+        return self.words_before[end] - self.words_before[start]
 
     def text(self, start: int, end: int) -> str:
         """The lines joined by newlines, whatever stood between them."""
         return "\n".join(self.lines[start:end])
 
     def beside(self, n: int) -> tuple[list[int], list[int]]:
-        """Hashes of the lines of the chunks before and after chunk ``n``, the nearest first."""
-        (start, _), (_, end) = self.chunks[max(n - 1, 0)], self.chunks[min(n + 1, len(self.chunks) - 1)]
-        return self.hashes[start:self.chunks[n][0]][::-1], self.hashes[self.chunks[n][1]:end]
+        """Hashes of the lines before and after the ``n``-th compared chunk as far as the next ones, the nearest first.
+
+        Before it there is one line more, as the first cut in a copied passage also depends on
+        the line before the passage.
+        """
+        start, end = self.chunks[self.compared[n]]
+        after = self.chunks[self.compared[n + 1]][1] if n + 1 < len(self.compared) else len(self.lines)
+        return self.hashes[max(self.back[self.compared[n]] - 1, 0):start][::-1], self.hashes[end:after]
 
     def without(self, copies: list[tuple[int, int, list[int], list[int]]], passage_words: int = PASSAGE_WORDS) -> tuple[str, int]:
         """The text without the passages around ``copies``, and how many lines they had.
@@ -85,8 +122,9 @@ class Lines:
         return found, len(self.lines) - len(kept)
 
     def marks(self) -> Iterator[tuple[int, int, str]]:
-        """Number, start and text of every chunk that is long enough to show a copy."""
-        for n, (start, end) in enumerate(self.chunks):
+        """Number, start and text of every compared chunk."""
+        for n, chunk in enumerate(self.compared):
+            start, end = self.chunks[chunk]
             if self.words(start, end) >= CHUNK_WORDS:
                 yield n, start, self.text(start, end)
 

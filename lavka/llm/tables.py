@@ -12,6 +12,10 @@ from lavka.runtime import new_run_dir
 
 # Rows of text handed to a Python worker at once. Texts of 20,000 words then need about 100 MB.
 TEXTS_PER_BATCH = 500
+# Characters of scripts that put no spaces between words, for use in a character class: Thai, Lao,
+# Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = ("\u0e01-\u0eff\u0f00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff"
+            "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

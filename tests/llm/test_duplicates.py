@@ -101,6 +101,31 @@ def test_passages_inside_paragraphs_and_across_short_lines(spark):
         assert all(x in left[i] for x in prose(f"a{i}", 9) + prose(f"b{i}", 9))
 
 
+def test_passages_of_one_word_clauses_and_lines(spark):
+    tags, menu = ", ".join(f"tag{i}" for i in range(60)) + ",", "\n".join(f"Entry{i}" for i in range(40))
+    phrase = ", ".join(f"few{i}" for i in range(20)) + ","  # too short for a passage
+    own = {i: f"start {i} of it.\n{tags} own words {i}.\n{phrase}\nmiddle {i}.\n{menu}\nend {i}." for i in range(4)}
+    own |= {i: tags for i in (7, 8)}
+    rows = line_dedup.remove_repeated_chunks(spark.createDataFrame(list(own.items()), "doc_id long, text string")).collect()
+    left = {r["doc_id"]: r["text"] for r in rows}
+    assert left[0] == own[0] and left[7] == left[8] == ""
+    assert all(left[i] == f"start {i} of it. own words {i}.\n{phrase}\nmiddle {i}.\nend {i}." for i in (1, 2, 3))
+
+
+def test_passages_without_spaces_between_words(spark):
+    draw = random.Random(4)
+
+    def clauses(n, first, mark):  # random characters, not real sentences
+        return "".join("".join(chr(first + draw.randrange(40)) for _ in range(7)) + mark for _ in range(n))
+
+    for first, mark in ((0x4E00, "，"), (0x3042, "。"), (0x0E01, " ")):
+        shared = clauses(10, first, mark)
+        ends = [(clauses(3, first, mark), clauses(3, first, mark)) for _ in range(3)]
+        docs = spark.createDataFrame([(i, a + shared + b) for i, (a, b) in enumerate(ends)], "doc_id long, text string")
+        left = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_chunks(docs).collect()}
+        assert left == {i: a + (b if i else shared + b) for i, (a, b) in enumerate(ends)}
+
+
 def test_short_single_lines_may_repeat(spark):
     docs = spark.createDataFrame([(i, f"All rights reserved\n{' '.join(f'{i}x{j}' for j in range(30))}") for i in range(4)], "doc_id long, text string")
     assert all(r["removed_lines"] == 0 for r in line_dedup.remove_repeated_chunks(docs).collect())

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lavka.llm.components import connected_components
-from lavka.llm.tables import per_text, stored, utf8
+from lavka.llm.tables import fields, per_text, stored, utf8
 
 BITS = 64
 HASH_SEED = 42
@@ -70,17 +70,43 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     whole component has no other.
     """
     marked = stored(fingerprints(docs, shingle_words, text, key), "fingerprints")
-    distinct = stored(marked.groupBy("bits").agg(F.min(key).alias("first_id")), "distinct-fingerprints")
-    groups = _groups(distinct.select("bits"), max_distance)
-    # Fingerprints without any link are their own group.
-    member = distinct.join(groups, F.col("bits") == F.col("node"), "left").select(
-        "bits", "first_id", F.coalesce("component", "bits").alias("component"))
+    member = _members(marked, max_distance, key)
     smallest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = member.join(smallest, "component").select("bits", "component_id")
     return marked.join(named, "bits").select(
         key, F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, text: str = "text",
+                        key: str = "doc_id") -> DataFrame:
+    """The row of ``docs`` with the smallest id of each group of near duplicates, NULL last.
+
+    Rows are told apart by id and fingerprint, so different texts that share an id, or have
+    none, do not remove each other.
+    """
+    columns = docs.columns
+
+    def run(batches):
+        for batch in batches:
+            bits = pa.array([fingerprint(x, shingle_words) for x in utf8(batch[text])], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, bits], names=[*columns, "__bits"])
+
+    member = _members(stored(fingerprints(docs, shingle_words, text, key), "fingerprints"), max_distance, key)
+    first = member.groupBy("component").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "bits")).alias("first")).select("first.first_id", "first.bits")
+    marked = per_text(docs, run, f"{fields(docs, columns)}, `__bits` long")
+    return (marked.join(first, (F.col("__bits") == F.col("bits")) & F.col(key).cast("long").eqNullSafe(F.col("first_id")), "left_semi")
+            .dropDuplicates([key, "__bits"]).drop("__bits"))
+
+
+def _members(marked: DataFrame, max_distance: int, key: str) -> DataFrame:
+    """``(bits, first_id, component)`` of every distinct fingerprint, with its smallest id and its group."""
+    distinct = stored(marked.groupBy("bits").agg(F.min(key).alias("first_id")), "distinct-fingerprints")
+    groups = _groups(distinct.select("bits"), max_distance)
+    # Fingerprints without any link are their own group.
+    return distinct.join(groups, F.col("bits") == F.col("node"), "left").select(
+        "bits", "first_id", F.coalesce("component", "bits").alias("component"))
+
+
 def _groups(distinct: DataFrame, max_distance: int) -> DataFrame:
     """``(node, component)`` of the fingerprints that have a link."""
     radius = max_distance // 2

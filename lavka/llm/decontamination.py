@@ -6,7 +6,7 @@ random bit of that word says; two windows at a small edit distance then agree at
 Each sampling of a few steps gives a key, and a document window that shares a key with a window
 of a benchmark item is a candidate. Walks and samplings are repeated until edited copies of the
 items themselves are found at the wanted rate. Each candidate is verified by its exact edit
-distance.
+distance. Items of a few words are looked up as they are, at every word.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lavka.llm.tables import fields, per_text, stored
+from lavka.llm.tables import UNSPACED, fields, per_text, stored
 
-MIN_ITEM_WORDS = 8
+# Shorter items are found only word for word: with a word changed they are another sentence.
+MIN_EDITED_WORDS = 8
 MAX_WINDOW_WORDS = 32
 SAMPLED_STEPS = 5
 SAMPLINGS_PER_WALK = 4
@@ -39,6 +40,13 @@ _BYTE = _rng.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _POWER = np.multiply.accumulate(np.full(256, 0x9E3779B97F4A7C15, np.uint64))
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _BYTE[~_IN_WORD] = 0
+# A character of a script without spaces, or punctuation that such scripts use.
+_APART = f"([{UNSPACED}])|[\u3000-\u3004\u3008-\u3020\u3030\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+
+
+def comparable(texts: pa.Array) -> pa.Array:
+    """The texts in lower case as UTF-8, with every character of a script without spaces as a word of its own."""
+    return pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), _APART, r" \1 ").cast(pa.binary())
 
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,15 +122,21 @@ class Benchmark:
     """The items' words and the keys of all their windows."""
 
     def __init__(self, items: list[tuple[int, str]], similarity: float, recall: float):
-        self.items = []
-        for item_id, text in items:
-            words = word_hashes(np.frombuffer((text or "").lower().encode(), np.uint8))[0]
-            if len(words) >= MIN_ITEM_WORDS:
-                self.items.append((item_id, words, math.floor(len(words) * (1 - similarity) + 1e-9)))
-        if not self.items:
+        long, short = [], []
+        for (item_id, _), text in zip(items, comparable(pa.array([x for _, x in items], pa.string())).to_pylist(), strict=True):
+            words = word_hashes(np.frombuffer(text, np.uint8))[0]
+            if len(words) >= MIN_EDITED_WORDS:
+                long.append((item_id, words, math.floor(len(words) * (1 - similarity) + 1e-9)))
+            elif len(words):
+                short.append((item_id, words, 0))
+        self.items, self.long = long + short, len(long)
+        self.short: dict[int, dict[int, list[int]]] = {}  # items by number of words and key
+        for i, (_, words, _) in enumerate(short, len(long)):
+            self.short.setdefault(len(words), {}).setdefault(int(_sequences(words, len(words))[0]), []).append(i)
+        if not long:
             return
         # Somewhat shorter than the shortest item, so that a window that begins a few words late still fits.
-        self.window = min(MAX_WINDOW_WORDS, min(len(w) for _, w, _ in self.items) * 2 // 3)
+        self.window = min(MAX_WINDOW_WORDS, min(len(w) for _, w, _ in long) * 2 // 3)
         self.stride = max(1, self.window // 4)
         self.sampler = Sampler(self.window, MAX_WALKS)
         self._index()
@@ -130,9 +144,9 @@ class Benchmark:
         self._index()
 
     def _index(self) -> None:
-        places = [(i, at) for i, (_, words, _) in enumerate(self.items) for at in range(0, len(words) - self.window // 2)]
-        joined = np.concatenate([np.append(words, np.zeros(self.sampler.steps, np.uint64)) for _, words, _ in self.items])
-        first = np.cumsum([0] + [len(words) + self.sampler.steps for _, words, _ in self.items])
+        places = [(i, at) for i, (_, words, _) in enumerate(self.items[:self.long]) for at in range(0, len(words) - self.window // 2)]
+        joined = np.concatenate([np.append(words, np.zeros(self.sampler.steps, np.uint64)) for _, words, _ in self.items[:self.long]])
+        first = np.cumsum([0] + [len(words) + self.sampler.steps for _, words, _ in self.items[:self.long]])
         keys = np.stack(list(self.sampler.keys(joined, np.array([first[i] + at for i, at in places], np.int64))))
         order = np.argsort(keys.ravel(), kind="stable")
         self.keys, self.place = keys.ravel()[order], np.tile(np.array(places, np.int32), (len(keys), 1))[order]
@@ -142,7 +156,7 @@ class Benchmark:
     def _walks_for(self, recall: float) -> int:
         """The fewest walks that find edited copies of the items, as different as allowed, at the rate ``recall``."""
         rng = np.random.default_rng(5)
-        chosen = rng.permutation(len(self.items))[:200]
+        chosen = rng.permutation(self.long)[:200]
         found = np.zeros(MAX_WALKS, np.int64)
         for i in chosen:
             _, words, most = self.items[i]
@@ -170,8 +184,10 @@ class Benchmark:
 
     def search(self, words: np.ndarray, document: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], int]:
         """Edits by (document, item) for the documents whose words lie one after another in ``words``."""
-        starts = np.arange(0, len(words), self.stride)
-        tried, found = set(), {}
+        found = self._word_for_word(words, document)
+        if not self.long:
+            return found
+        starts, tried = np.arange(0, len(words), self.stride), set()
         for keys in self.sampler.keys(words, starts):
             for entry, start in self._matches(keys, starts):
                 item, offset = self.place[entry].tolist()
@@ -188,13 +204,38 @@ class Benchmark:
         return found
 
 
+    def _word_for_word(self, words: np.ndarray, document: np.ndarray) -> dict[tuple[int, int], int]:
+        """The short items in every document, with no edits."""
+        found = {}
+        for n, by_key in self.short.items():
+            if len(words) < n:
+                continue
+            keys = _sequences(words, n)
+            known = np.sort(np.fromiter(by_key, np.uint64, len(by_key)))
+            place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            hit = np.flatnonzero((known[place] == keys) & (document[:len(keys)] == document[n - 1:]))
+            for pair in np.unique(document[hit].astype(np.int64) * len(known) + place[hit]).tolist():
+                doc, key = divmod(pair, len(known))
+                found |= {(doc, item): 0 for item in by_key[int(known[key])]}
+        return found
+
+
+def _sequences(words: np.ndarray, n: int) -> np.ndarray:
+    """A key for every run of ``n`` words."""
+    keys = words[:len(words) - n + 1]
+    for k in range(1, n):
+        keys = _mixed(keys * np.uint64(3) ^ words[k:len(words) - n + 1 + k])
+    return keys
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.99, text: str = "text",
                  key: str = "doc_id", item_text: str = "text", item_key: str = "item_id") -> DataFrame:
     """``(key, item_id, edits, item_words)`` for each benchmark item that a document contains.
 
     An item counts as contained if some stretch of the document is at most ``1 - similarity``
     of the item's words in edits away. NULL and empty texts contain nothing. Items under 8
-    words are skipped, as they occur in ordinary prose. A benchmark of any size is searched in
+    words count only where they stand word for word; a single common word is found in many
+    documents. In scripts without spaces every character is a word. A benchmark of any size is searched in
     passes of about 10,000 items. Repeated documents and items each give their own rows.
     """
     source = docs.select(F.col(key).cast("long").alias(key), F.col(text).alias("text"))
@@ -238,7 +279,7 @@ def _search(docs: DataFrame, items: Benchmark, text: str, schema: str, columns)
     def run(batches):
         own = shared.value
         for batch in batches:
-            texts = pc.utf8_lower(pc.fill_null(batch[text], "")).cast(pa.binary())
+            texts = comparable(batch[text])
             sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
             found = {}
             for low, high in _runs(np.cumsum(sizes) // BLOCK_BYTES) if own.items else ():

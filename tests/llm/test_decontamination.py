@@ -74,3 +74,22 @@ def test_odd_inputs(spark, odd_docs, no_docs):
     assert dc.without_contaminated(odd_docs, items).columns == odd_docs.columns
     assert dc.contaminated(no_docs, items).count() == 0
     assert dc.contaminated(odd_docs, items.limit(0)).count() == 0
+
+
+def test_short_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Which river is longest?"), (2, "which river is longest"), (3, "Basalt"), (4, "...")], "item_id long, text string")
+    texts = ["Say: which river, is LONGEST today", "which river was longest", "grey basalt and basalt", "which river", "is longest", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(tuple(r) for r in dc.contaminated(docs, items).collect()) == [(0, 1, 0, 4), (0, 2, 0, 4), (2, 3, 0, 1)]
+    assert sorted(r["doc_id"] for r in dc.without_contaminated(docs, items).collect()) == [1, 3, 4, 5]
+
+
+def test_scripts_without_spaces(spark):
+    texts = {}
+    for n, first in enumerate((0x4E00, 0x3042, 0x0E01)):  # random characters, not real sentences
+        texts[n] = "".join(chr(first + DRAW.randrange(40)) for _ in range(30))
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    around = "".join(chr(0x5000 + i) for i in range(50))
+    docs = spark.createDataFrame([(i, f"{around}{x[:12]}，{x[12:20]}{around[0]}{x[21:]}{around}") for i, x in texts.items()] + [(9, around)],
+                                 "doc_id long, text string")
+    assert sorted(tuple(r) for r in dc.contaminated(docs, items).collect()) == [(i, i, 1, 30) for i in texts]

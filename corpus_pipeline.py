@@ -14,9 +14,6 @@ from lavka.llm import byte_bpe, decontamination, language_id, line_dedup, simhas
 from lavka.llm.jobs import tokenizer_file
 from lavka.llm.tables import id_remainder, read_table, stored
 
-# A document that lost passages and has fewer words left is a remnant of others.
-REMNANT_WORDS = 20
-
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the known languages; texts without letters and unclear mixtures go."""
@@ -26,10 +23,10 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that an earlier document has; mere remnants go."""
+    """Documents without the passages that an earlier document has; those with nothing else go."""
     stripped = line_dedup.remove_repeated_chunks(docs)
-    remnant = (F.col("removed_lines") > 0) & (F.regexp_count("text", F.lit(r"\S+")) < REMNANT_WORDS)
-    return stripped.where(~F.coalesce(remnant, F.lit(False))).select(*docs.columns).withColumn(
+    emptied = (F.col("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
+    return stripped.where(~F.coalesce(emptied, F.lit(False))).select(*docs.columns).withColumn(
         "n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

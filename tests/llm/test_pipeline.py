@@ -7,3 +7,10 @@ def test_only_near_duplicates_remove_each_other(spark):
             (7, texts[5]), (6, texts[5]), (None, texts[5])]
     kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted((r["text"], r["doc_id"]) for r in kept) == list(zip(texts, [None, None, None, 5, 5, 6], strict=True))
+
+
+def test_a_short_answer_below_a_quotation_stays(spark):
+    quoted = ", ".join(f"word{i}" for i in range(60)) + ","
+    rows = [(i, x, len(x)) for i, x in enumerate([quoted, f"{quoted}\nI agree.", quoted, ""])]
+    kept = corpus_pipeline.unrepeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars int"), "").collect()
+    assert sorted(map(tuple, kept)) == [(0, quoted, len(quoted)), (1, "I agree.", 8), (3, "", 0)]

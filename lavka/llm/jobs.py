@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lavka.llm import (
     byte_bpe,
+    collocations,
     decontamination,
     host_rules,
     language_id,
@@ -22,6 +23,7 @@ from lavka.llm import (
     simhash,
     token_counts,
     url_filter,
+    whitening,
 )
 from lavka.llm.tables import id_remainder, read_table, sampled
 
@@ -93,3 +95,14 @@ def simhash_job(spark: SparkSession, folder: str) -> DataFrame:
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents contain, exactly or slightly changed."""
     return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def whitening_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest whitened components of every usable embedding."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of every language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 BITS = 1 << 26
 
 
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for these texts, unsigned."""
+    return np.fromiter((xxhash.xxh64_intdigest(x, 42) for x in texts.cast(pa.binary()).to_pylist()), np.uint64, len(texts))
+
+
 @dataclass(frozen=True)
 class BitFilter:
     """Holds every hash it was made of, and by chance some others: few while most of ``BITS`` are unset."""
@@ -35,7 +40,3 @@ class BitFilter:
         """Whether each 64-bit hash may be in the set."""
         h = hashes.view(np.uint64)
         return np.frombuffer(self.data, np.uint8)[(h % BITS >> 3).astype(np.int64)] >> (h & 7).astype(np.uint8) & 1 == 1
-
-    def holds_texts(self, texts: pa.Array) -> np.ndarray:
-        """The same for texts that entered the set by Spark's ``xxhash64``."""
-        return self.holds(np.fromiter((xxhash.xxh64_intdigest(x, 42) for x in texts.cast(pa.binary()).to_pylist()), np.uint64, len(texts)))

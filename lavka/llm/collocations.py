@@ -8,13 +8,15 @@ last words and the word before. No count is looked up in a hash table.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lavka.llm.bits import BitFilter
+from lavka.llm.bits import BitFilter, hashes_of
 from lavka.llm.tables import per_text, stored
 
 MAX_WORDS = 5
@@ -24,6 +26,7 @@ NO_LANGUAGE = "und"
 # Phrases that begin with the same word are spread over so many groups by their second word.
 SLICES = 16
 PARTS = 64
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PIECE_END = r"[.,;:!?\n\x0B\f\r]"
 
 
@@ -40,6 +43,16 @@ class _Tokens:
         coded = flat.filter(real).dictionary_encode()
         self.ids, self.vocabulary = coded.indices.to_numpy(), coded.dictionary
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The hash of every word in the vocabulary, as Spark's ``xxhash64`` gives it."""
+        return hashes_of(self.vocabulary)
+
+    def pairs(self) -> np.ndarray:
+        """A hash of every word and the one after it."""
+        own = self.hashes[self.ids]
+        return own[:-1] * _MULTIPLIER + own[1:]
+
 
 def _languages(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
     coded = column.dictionary_encode()
@@ -66,21 +79,33 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return per_text(docs, run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def phrase_counts(docs: DataFrame, frequent: BitFilter, max_words: int = MAX_WORDS) -> DataFrame:
-    """``(lang, phrase, f)`` of the sequences of 2 to ``max_words`` words that all pass ``frequent``."""
+def pair_counts(docs: DataFrame, frequent: BitFilter) -> DataFrame:
+    """``(hash, n)`` of neighbouring words that both pass ``frequent``; a hash that two pairs share has their sum."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
+    def run(batches):
+        for batch in batches:
+            tokens = _Tokens(batch["text"])
+            good = shared.value.holds(tokens.hashes)[tokens.ids]
+            pairs, n = np.unique(tokens.pairs()[good[:-1] & good[1:] & (tokens.piece[:-1] == tokens.piece[1:])], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], names=["hash", "n"])
+
+    return per_text(docs, run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def phrase_counts(docs: DataFrame, frequent_pairs: BitFilter, max_words: int = MAX_WORDS) -> DataFrame:
+    """``(lang, phrase, f)`` of the sequences of 2 to ``max_words`` words whose neighbours all pass ``frequent_pairs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs)
+
     def run(batches):
         for batch in batches:
             tokens, (code, names) = _Tokens(batch["text"]), _languages(batch["lang"])
-            good = shared.value.holds_texts(tokens.vocabulary)[tokens.ids]
-            at = np.flatnonzero(good)
-            item = tokens.ids[at].astype(np.int64)
+            linked = np.append(shared.value.holds(tokens.pairs()) & (tokens.piece[:-1] == tokens.piece[1:]), False)
+            at = np.arange(len(tokens.ids))
+            item = tokens.ids.astype(np.int64)
             for k in range(1, max_words):
-                # Sequences of k words grow by the next one, if it is in the same piece.
-                last = at + k
-                goes_on = last < len(good)
-                goes_on[goes_on] = good[last[goes_on]] & (tokens.piece[last[goes_on]] == tokens.piece[at[goes_on]])
+                # Sequences of k words grow by the next one.
+                goes_on = linked[np.minimum(at + k - 1, len(linked) - 1)]
                 at, item = at[goes_on], item[goes_on]
                 if not len(at):
                     break
@@ -128,9 +153,10 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     words = stored(word_counts(source), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     common = words.where(F.col("n") >= min_count)
-    # A phrase is never more frequent than its words.
+    # A phrase is never more frequent than its words and neighbouring pairs, so the others need no exact count.
     frequent = BitFilter.of(common.select(F.xxhash64("word").alias("hash")))
-    counted = phrase_counts(source, frequent, max_words).where(F.col("f") >= min_count)
+    frequent_pairs = BitFilter.of(pair_counts(source, frequent).where(F.col("n") >= min_count))
+    counted = phrase_counts(source, frequent_pairs, max_words).where(F.col("f") >= min_count)
     streams = stored(common.select("lang", F.array("word").alias("words"), F.col("n").alias("f"))
                      .unionByName(counted.select("lang", F.split("phrase", " ").alias("words"), "f")), "frequent-phrases")
 

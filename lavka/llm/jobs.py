@@ -21,6 +21,7 @@ from lavka.llm import (
     line_dedup,
     quality_classifier,
     simhash,
+    substring_dedup,
     token_counts,
     url_filter,
     whitening,
@@ -106,3 +107,9 @@ def whitening_job(spark: SparkSession, folder: str) -> DataFrame:
 def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 best phrases of every language."""
     return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def substring_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many of them repeat an earlier document, and a digest of the others."""
+    kept = substring_dedup.remove_repeated(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))

@@ -8,7 +8,7 @@ last words and the word before. No count is looked up in a hash table.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,16 @@ PHRASES = 2000
 NO_LANGUAGE = "und"
 # Phrases that begin with the same word are spread over so many groups by their second word.
 SLICES = 16
+TEXT_BYTES = 16 << 20
+# Sequences of up to so many words are counted by hash first.
+SIFTED_WORDS = 3
 PARTS = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PIECE_END = r"[.,;:!?\n\x0B\f\r]"
 
 
 class _Tokens:
-    """The words of a batch of texts: ids into ``vocabulary``, and the piece and row each stands in."""
+    """The words of many texts: ids into ``vocabulary``, and the piece and row each stands in."""
 
     def __init__(self, text: pa.Array):
         pieces = pc.split_pattern_regex(pc.ascii_lower(text.fill_null("")), _PIECE_END)
@@ -43,20 +46,44 @@ class _Tokens:
         coded = flat.filter(real).dictionary_encode()
         self.ids, self.vocabulary = coded.indices.to_numpy(), coded.dictionary
 
-    @cached_property
-    def hashes(self) -> np.ndarray:
-        """The hash of every word in the vocabulary, as Spark's ``xxhash64`` gives it."""
-        return hashes_of(self.vocabulary)
-
-    def pairs(self) -> np.ndarray:
-        """A hash of every word and the one after it."""
-        own = self.hashes[self.ids]
-        return own[:-1] * _MULTIPLIER + own[1:]
-
-
-def _languages(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    coded = column.dictionary_encode()
-    return coded.indices.to_numpy(), coded.dictionary
+    def sequences(self, filters: list[BitFilter], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 1 to ``longest`` words, where sequences start that may be frequent, and all hashes.
+
+        A sequence may be if its parts one word shorter may be, and the filter of its length holds it.
+        """
+        own = hashes_of(self.vocabulary)[self.ids]
+        hashes, alive = own, np.ones(len(own), bool)
+        for k in range(1, longest + 1):
+            if k > 1:
+                hashes = hashes[:-1] * _MULTIPLIER + own[k - 1:]
+                alive = alive[:-1] & alive[1:] & (self.piece[:len(hashes)] == self.piece[k - 1:])
+            at = np.flatnonzero(alive)
+            if k <= len(filters):
+                at = at[filters[k - 1].holds(hashes[at])]
+                alive = np.zeros(len(hashes), bool)
+                alive[at] = True
+            yield at, hashes
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches joined until they hold ``TEXT_BYTES``: the more text is counted at once, the fewer rows come out."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= TEXT_BYTES:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _texts(docs: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Tokens, np.ndarray, pa.Array]]:
+    """The tokens of many texts, the language number of each token, and the names of the languages."""
+    for table in _gathered(docs):
+        if len(table):
+            tokens, lang = _Tokens(table["text"].chunk(0)), table["lang"].chunk(0).dictionary_encode()
+            yield tokens, lang.indices.to_numpy()[tokens.row], lang.dictionary
 
 
 def _counted(lang: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,9 +96,7 @@ def _counted(lang: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def word_counts(docs: DataFrame) -> DataFrame:
     """``(lang, word, n)`` over all texts of ``docs(lang, text)``."""
     def run(batches):
-        for batch in batches:
-            tokens, (code, names) = _Tokens(batch["text"]), _languages(batch["lang"])
-            lang = code[tokens.row]
+        for tokens, lang, names in _texts(batches):
             first, _, n = _counted(lang, tokens.ids)
             yield pa.RecordBatch.from_arrays([names.take(pa.array(lang[first])), tokens.vocabulary.take(pa.array(tokens.ids[first])), pa.array(n)],
                                              names=["lang", "word", "n"])
@@ -79,40 +104,37 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return per_text(docs, run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def pair_counts(docs: DataFrame, frequent: BitFilter) -> DataFrame:
-    """``(hash, n)`` of neighbouring words that both pass ``frequent``; a hash that two pairs share has their sum."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def longer_sequences(docs: DataFrame, filters: list[BitFilter]) -> DataFrame:
+    """``(hash, n)`` of the sequences one word longer than ``filters`` know, whose parts may all be frequent.
+
+    A hash that several sequences or languages share has their sum, so no frequent one is missed.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches):
-        for batch in batches:
-            tokens = _Tokens(batch["text"])
-            good = shared.value.holds(tokens.hashes)[tokens.ids]
-            pairs, n = np.unique(tokens.pairs()[good[:-1] & good[1:] & (tokens.piece[:-1] == tokens.piece[1:])], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], names=["hash", "n"])
+        for tokens, _, _ in _texts(batches):
+            *_, (at, hashes) = tokens.sequences(shared.value, len(shared.value) + 1)
+            found, n = np.unique(hashes[at], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
     return per_text(docs, run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def phrase_counts(docs: DataFrame, frequent_pairs: BitFilter, max_words: int = MAX_WORDS) -> DataFrame:
-    """``(lang, phrase, f)`` of the sequences of 2 to ``max_words`` words whose neighbours all pass ``frequent_pairs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs)
+def phrase_counts(docs: DataFrame, filters: list[BitFilter], max_words: int = MAX_WORDS) -> DataFrame:
+    """``(lang, phrase, f)`` of the sequences of 2 to ``max_words`` words that may be frequent by ``filters``."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches):
-        for batch in batches:
-            tokens, (code, names) = _Tokens(batch["text"]), _languages(batch["lang"])
-            linked = np.append(shared.value.holds(tokens.pairs()) & (tokens.piece[:-1] == tokens.piece[1:]), False)
-            at = np.arange(len(tokens.ids))
-            item = tokens.ids.astype(np.int64)
-            for k in range(1, max_words):
-                # Sequences of k words grow by the next one.
-                goes_on = linked[np.minimum(at + k - 1, len(linked) - 1)]
-                at, item = at[goes_on], item[goes_on]
-                if not len(at):
-                    break
-                longer = np.unique(item * len(tokens.vocabulary) + tokens.ids[at + k], return_inverse=True)[1]
-                first, item, n = _counted(code[tokens.row[at]], longer)
-                words = [tokens.vocabulary.take(pa.array(tokens.ids[at[first] + i])) for i in range(k + 1)]
-                yield pa.RecordBatch.from_arrays([names.take(pa.array(code[tokens.row[at[first]]])), pc.binary_join_element_wise(*words, " "), pa.array(n)],
+        for tokens, lang, names in _texts(batches):
+            number = tokens.ids.astype(np.int64)
+            for k, (at, _) in enumerate(tokens.sequences(shared.value, max_words), 1):
+                if k == 1 or not len(at):
+                    continue
+                # A sequence is the one without its last word, by its number, and that word.
+                both = np.unique(number[at] * len(tokens.vocabulary) + tokens.ids[at + k - 1], return_inverse=True)[1]
+                first, number[at], n = _counted(lang[at], both)
+                words = [tokens.vocabulary.take(pa.array(tokens.ids[at[first] + i])) for i in range(k)]
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(lang[at[first]])), pc.binary_join_element_wise(*words, " "), pa.array(n)],
                                                  names=["lang", "phrase", "f"])
 
     return per_text(docs, run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
@@ -153,10 +175,11 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     words = stored(word_counts(source), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     common = words.where(F.col("n") >= min_count)
-    # A phrase is never more frequent than its words and neighbouring pairs, so the others need no exact count.
-    frequent = BitFilter.of(common.select(F.xxhash64("word").alias("hash")))
-    frequent_pairs = BitFilter.of(pair_counts(source, frequent).where(F.col("n") >= min_count))
-    counted = phrase_counts(source, frequent_pairs, max_words).where(F.col("f") >= min_count)
+    # A phrase is never more frequent than its parts, so longer ones are counted only where all parts are frequent.
+    filters = [BitFilter.of(common.select(F.xxhash64("word").alias("hash")))]
+    while len(filters) < min(SIFTED_WORDS, max_words):
+        filters.append(BitFilter.of(longer_sequences(source, filters).where(F.col("n") >= min_count)))
+    counted = phrase_counts(source, filters, max_words).where(F.col("f") >= min_count)
     streams = stored(common.select("lang", F.array("word").alias("words"), F.col("n").alias("f"))
                      .unionByName(counted.select("lang", F.split("phrase", " ").alias("words"), "f")), "frequent-phrases")
 

@@ -35,8 +35,8 @@ PASSAGE_WORDS = 30
 # Bits of the filter of repeated hashes that every task receives: 8 MB whatever the input. False
 # hits only cost transfer; the comparison of bytes sorts them out.
 FILTER_BITS = 1 << 26
-_MULTIPLIER = 0x9E3779B97F4A7C15
-_LINE_END = re.compile(r"(\n|(?<=[.!?…,;:]) )")
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_CLAUSE_ENDS = ".!?…,;:"
 # Without spaces between words, punctuation needs none after it, and a space ends a clause.
 _UNSPACED = re.compile(f"[{UNSPACED}]")
 _UNSPACED_LINE_END = re.compile(rf"(\n|(?<=[.!?…,;:。！？，、；：．{UNSPACED}]) |(?<=[。！？，、；：．])(?!\s|$))")
@@ -46,27 +46,42 @@ class Lines:
     """A text as lines and clauses with their hashes, and its chunks as ``(start, end)`` over them."""
 
     def __init__(self, text: str, lines_per_chunk: int = LINES_PER_CHUNK):
-        unspaced = not text.isascii() and _UNSPACED.search(text)
-        parts = (_UNSPACED_LINE_END if unspaced else _LINE_END).split(text)
-        self.lines, self.ends = parts[::2], parts[1::2]
-        self.hashes = [xxhash.xxh64_intdigest(x) - (1 << 63) for x in self.lines]
+        self._text = text
+        self._unspaced = not text.isascii() and _UNSPACED.search(text) is not None
+        if self._unspaced:
+            self.lines = _UNSPACED_LINE_END.split(text)[::2]
+        else:
+            for end in _CLAUSE_ENDS:
+                text = text.replace(end + " ", end + "\n")
+            self.lines = text.split("\n")
+        n = len(self.lines)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.lines), np.uint64, n) ^ np.uint64(1 << 63)
+        self._hashed = hashes.tobytes()
+        self.hashes = hashes.view(np.int64).tolist()
         sizes = [x.count(" ") + 1 if x else 0 for x in self.lines]
-        if unspaced:  # every character of such a script counts as a word
+        if self._unspaced:  # every character of such a script counts as a word
             sizes = [max(n, len(_UNSPACED.findall(x))) for n, x in zip(sizes, self.lines, strict=True)]
         self.words_before = [0, *accumulate(sizes)]
-        cut_below = (1 << 24) // lines_per_chunk
-        self.chunks, start, before = [], 0, 0
-        for i, (size, here) in enumerate(zip(sizes, self.hashes, strict=True)):
-            alone = size >= LONG_LINE_WORDS
-            if alone and start < i:
-                self.chunks.append((start, i))
-                start = i
-            if alone or i + 1 == len(sizes) or ((before * _MULTIPLIER + here) * _MULTIPLIER >> 40) & 0xFFFFFF < cut_below:
-                self.chunks.append((start, i + 1))
-                start = i + 1
-            before = 0 if alone else here
+        # Where a chunk ends depends on a line and the one before it, unless that one stands alone.
+        alone = np.array(sizes) >= LONG_LINE_WORDS
+        before = np.zeros(n, np.uint64)
+        before[1:] = np.where(alone[:-1], np.uint64(0), hashes[:-1])
+        rolled = (before * _MULTIPLIER + hashes) * _MULTIPLIER >> np.uint64(40)
+        ends = np.zeros(n + 1, bool)
+        ends[1:] = alone | (rolled < (1 << 24) // lines_per_chunk)
+        ends[1:-1] |= alone[1:]
+        ends[n] = True
+        edges = np.flatnonzero(ends).tolist()
+        self.chunks = list(zip([0, *edges], edges, strict=False))
         self._choose()
 
+    @property
+    def ends(self) -> list[str]:
+        """What stands after each line but the last."""
+        if self._unspaced:
+            return _UNSPACED_LINE_END.split(self._text)[1::2]
+        return [self._text[i] for i in accumulate(map(len, self.lines[:-1]), lambda at, size: at + 1 + size)]
+
     def _choose(self) -> None:
         """Choose the chunks to compare, and let them reach over the lines after them until they have ``CHUNK_WORDS`` words."""
         words, reach = self.words_before, 0
@@ -108,6 +123,7 @@ class Lines:
 
         A copy is the start and end of a chunk, and the lines beside its first occurrence.
         """
+        ends = self.ends
         gone = np.zeros(len(self.lines) + 2, bool)  # shifted by one, with an edge on both sides
         for start, end, before, after in copies:
             left = next((k for k, h in enumerate(before) if k >= start or self.hashes[start - 1 - k] != h), len(before))
@@ -118,19 +134,20 @@ class Lines:
             if self.words(start, end) < passage_words:
                 gone[start + 1:end + 1] = False
         kept = np.flatnonzero(~gone[1:-1]).tolist()
-        found = "".join([(self.ends[i - 1] if n else "") + self.lines[i] for n, i in enumerate(kept)])
+        found = "".join([(ends[i - 1] if n else "") + self.lines[i] for n, i in enumerate(kept)])
         return found, len(self.lines) - len(kept)
 
-    def marks(self) -> Iterator[tuple[int, int, str]]:
-        """Number, start and text of every compared chunk."""
+    def marks(self) -> Iterator[tuple[int, int, int, int]]:
+        """Number, start, end and hash of every compared chunk."""
+        words = self.words_before
         for n, chunk in enumerate(self.compared):
             start, end = self.chunks[chunk]
-            if self.words(start, end) >= CHUNK_WORDS:
-                yield n, start, self.text(start, end)
-
+            if words[end] - words[start] >= CHUNK_WORDS:
+                yield n, start, end, self.hash(start, end)
 
-def _hash(chunk: str) -> int:
-    return xxhash.xxh64_intdigest(chunk) - (1 << 63)
+    def hash(self, start: int, end: int) -> int:
+        """A hash of the hashes of some lines."""
+        return xxhash.xxh64_intdigest(self._hashed[8 * start:8 * end]) - (1 << 63)
 
 
 def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id",
@@ -139,23 +156,24 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_
 
     A passage is a run of lines or clauses with at least ``passage_words`` words together.
     Texts without a repeated passage come back unchanged, NULL as NULL; a text that wholly
-    repeats earlier ones becomes empty. Rows that share an id count as one document, whose
-    chunks do not repeat each other at the same place. NULL is the smallest id. A column of
-    ``docs`` named ``removed_lines`` is replaced.
+    repeats earlier ones becomes empty. NULL is the smallest id. Rows that share an id are told
+    apart by their texts; rows equal in both count as one document. A column of ``docs`` named
+    ``removed_lines`` is replaced.
     """
-    source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    source = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
     id_type = docs.schema[key].dataType.simpleString()
 
     def places(batches):
         for batch in batches:
             rows, at, hashes = [], [], []
             for row, x in enumerate(batch["text"].to_pylist()):
-                for _, start, chunk in Lines(x or "", lines_per_chunk).marks():
-                    rows.append(row), at.append(start), hashes.append(_hash(chunk))
-            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(rows, pa.int64())), pa.array(at, pa.int32()),
-                                              pa.array(hashes, pa.int64())], names=["id", "at", "hash"])
+                for _, start, _, h in Lines(x or "", lines_per_chunk).marks():
+                    rows.append(row), at.append(start), hashes.append(h)
+            row = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["id"].take(row), batch["digest"].take(row), pa.array(at, pa.int32()), pa.array(hashes, pa.int64())],
+                                             names=["id", "digest", "at", "hash"])
 
-    placed = stored(per_text(source, places, f"id {id_type}, at int, hash long"), "chunk-places")
+    placed = stored(per_text(source, places, f"id {id_type}, digest long, at int, hash long"), "chunk-places")
     wanted = docs.sparkSession.sparkContext.broadcast(_filter(placed))
 
     def bodies(batches):
@@ -164,25 +182,25 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_
             rows, found = [], []
             for row, x in enumerate(batch["text"].to_pylist()):
                 own = Lines(x or "", lines_per_chunk)
-                for n, start, chunk in own.marks():
-                    h = _hash(chunk)
+                for n, start, end, h in own.marks():
                     if bits[h % FILTER_BITS >> 3] >> (h & 7) & 1:
-                        rows.append(row), found.append((start, h, chunk, *own.beside(n)))
+                        rows.append(row), found.append((start, h, own.text(start, end), *own.beside(n)))
             at, hashes, chunks, before, after = zip(*found, strict=True) if found else [()] * 5
+            row = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(rows, pa.int64())), pa.array(at, pa.int32()), pa.array(hashes, pa.int64()), pa.array(chunks, pa.string()),
+                [batch["id"].take(row), batch["digest"].take(row), pa.array(at, pa.int32()), pa.array(hashes, pa.int64()), pa.array(chunks, pa.string()),
                  pa.array(before, pa.list_(pa.int64())), pa.array(after, pa.list_(pa.int64()))],
-                names=["id", "at", "hash", "chunk", "before", "after"])
+                names=["id", "digest", "at", "hash", "chunk", "before", "after"])
 
-    same_bytes = (per_text(source, bodies, f"id {id_type}, at int, hash long, chunk string, before array<long>, after array<long>")
-                  .groupBy("hash", "chunk").agg(F.count("*").alias("n"), F.min(F.struct("id", "at", "before", "after")).alias("first")))
+    same_bytes = (per_text(source, bodies, f"id {id_type}, digest long, at int, hash long, chunk string, before array<long>, after array<long>")
+                  .groupBy("hash", "chunk").agg(F.count("*").alias("n"), F.min(F.struct("id", "digest", "at", "before", "after")).alias("first")))
     # A hash that stands for two different chunks (never seen in practice) removes neither.
     # Stored, so that the join below reads both sides from a shuffle and can split a hot chunk.
     repeated = stored(same_bytes.groupBy("hash").agg(F.count("*").alias("bodies"), F.sum("n").alias("n"), F.min("first").alias("first"))
                       .where("bodies = 1 and n > 1").select("hash", "first"), "repeated-chunks")
-    later = placed.join(repeated, "hash").where(~F.struct("id", "at").eqNullSafe(F.struct("first.id", "first.at")))
-    copies = (later.groupBy("id").agg(F.collect_set(F.struct("at", "hash", "first.before", "first.after")).alias("__copies"))
-              .withColumnRenamed("id", "__id"))
+    later = placed.join(repeated, "hash").where(~F.struct("id", "digest", "at").eqNullSafe(F.struct("first.id", "first.digest", "first.at")))
+    copies = (later.groupBy(F.col("id").alias("__id"), F.col("digest").alias("__digest"))
+              .agg(F.collect_set(F.struct("at", "first.before", "first.after")).alias("__copies")))
 
     rest = docs.drop("removed_lines")
     columns = rest.columns
@@ -195,16 +213,15 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_
                 if listed and x:
                     own = Lines(x, lines_per_chunk)
                     ends = dict(own.chunks)
-                    # Rows that share an id may have different texts, so each copy is looked up by its hash.
-                    left, lost = own.without([(r["at"], ends[r["at"]], r["before"], r["after"]) for r in listed
-                                              if r["at"] in ends and _hash(own.text(r["at"], ends[r["at"]])) == r["hash"]], passage_words)
+                    left, lost = own.without([(r["at"], ends[r["at"]], r["before"], r["after"]) for r in listed], passage_words)
                     x = left if lost else x
                 texts.append(x), gone.append(lost)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts, pa.string()) if c == text else batch[c] for c in columns] + [pa.array(gone, pa.int64())],
                 names=[*columns, "removed_lines"])
 
-    joined = rest.join(copies, F.col(key).eqNullSafe(F.col("__id")), "left").drop("__id")
+    same = F.col(key).eqNullSafe(F.col("__id")) & (F.xxhash64(text) == F.col("__digest"))
+    joined = rest.join(copies, same, "left").drop("__id", "__digest")
     return per_text(joined, strip, f"{fields(rest, columns)}, removed_lines long")
 
 

@@ -6,7 +6,7 @@ random bit of that word says; two windows at a small edit distance then agree at
 Each sampling of a few steps gives a key, and a document window that shares a key with a window
 of a benchmark item is a candidate. Walks and samplings are repeated until edited copies of the
 items themselves are found at the wanted rate. Each candidate is verified by its exact edit
-distance. Items of a few words are looked up as they are, at every word.
+distance. Items too short for an edit are looked up as they are, at every word.
 """
 
 from __future__ import annotations
@@ -24,12 +24,16 @@ from pyspark.sql.types import StructType
 
 from lavka.llm.tables import UNSPACED, fields, per_text, stored
 
-# Shorter items are found only word for word: with a word changed they are another sentence.
-MIN_EDITED_WORDS = 8
 MAX_WINDOW_WORDS = 32
 SAMPLED_STEPS = 5
 SAMPLINGS_PER_WALK = 4
-MAX_WALKS = 8
+# Walks tried first; more are added while edited copies are missed.
+WALKS = 8
+MOST_WALKS = 64
+# Edited copies that measure the recall.
+TRIALS = 600
+# A document that holds a shorter item is reported, but not removed: a few common words show no leak.
+REMOVING_WORDS = 8
 # Items searched in one pass over the documents; about 20 MB of keys in every task.
 ITEMS_PER_PASS = 10_000
 # Bytes of text worked on at once.
@@ -75,7 +79,7 @@ class Sampler:
         rng = np.random.default_rng(11)
         self.window, self.steps = window, 2 * window
         self.plans = [[np.sort(rng.choice(self.steps, min(SAMPLED_STEPS, self.steps), replace=False)) for _ in range(SAMPLINGS_PER_WALK)]
-                      for _ in range(MAX_WALKS)][:walks]
+                      for _ in range(walks)]
 
     def keys(self, words: np.ndarray, starts: np.ndarray):
         """For each sampling, the keys of the windows that begin at ``starts``."""
@@ -118,52 +122,44 @@ def edits_to_find(item: np.ndarray, text: np.ndarray) -> int:
     return best
 
 
-class Benchmark:
-    """The items' words and the keys of all their windows."""
+class ItemIndex:
+    """Items of similar length, by number, with the keys of all their windows."""
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float, recall: float):
-        long, short = [], []
-        for (item_id, _), text in zip(items, comparable(pa.array([x for _, x in items], pa.string())).to_pylist(), strict=True):
-            words = word_hashes(np.frombuffer(text, np.uint8))[0]
-            if len(words) >= MIN_EDITED_WORDS:
-                long.append((item_id, words, math.floor(len(words) * (1 - similarity) + 1e-9)))
-            elif len(words):
-                short.append((item_id, words, 0))
-        self.items, self.long = long + short, len(long)
-        self.short: dict[int, dict[int, list[int]]] = {}  # items by number of words and key
-        for i, (_, words, _) in enumerate(short, len(long)):
-            self.short.setdefault(len(words), {}).setdefault(int(_sequences(words, len(words))[0]), []).append(i)
-        if not long:
-            return
+    def __init__(self, items: dict[int, tuple[np.ndarray, int]], recall: float):
+        self.items = items
         # Somewhat shorter than the shortest item, so that a window that begins a few words late still fits.
-        self.window = min(MAX_WINDOW_WORDS, min(len(w) for _, w, _ in long) * 2 // 3)
+        self.window = min(MAX_WINDOW_WORDS, min(len(words) for words, _ in items.values()) * 2 // 3)
         self.stride = max(1, self.window // 4)
-        self.sampler = Sampler(self.window, MAX_WALKS)
-        self._index()
-        self.sampler = Sampler(self.window, self._walks_for(recall))
-        self._index()
-
-    def _index(self) -> None:
-        places = [(i, at) for i, (_, words, _) in enumerate(self.items[:self.long]) for at in range(0, len(words) - self.window // 2)]
-        joined = np.concatenate([np.append(words, np.zeros(self.sampler.steps, np.uint64)) for _, words, _ in self.items[:self.long]])
-        first = np.cumsum([0] + [len(words) + self.sampler.steps for _, words, _ in self.items[:self.long]])
+        walks = WALKS
+        self._index(walks)
+        while (enough := self._walks_for(recall)) is None:
+            walks *= 2
+            if walks > MOST_WALKS:
+                raise ValueError(f"{MOST_WALKS} walks do not find edited items at the rate {recall}")
+            self._index(walks)
+        self._index(enough)
+
+    def _index(self, walks: int) -> None:
+        self.sampler = Sampler(self.window, walks)
+        places = [(i, at) for i, (words, _) in self.items.items() for at in range(0, len(words) - self.window // 2)]
+        joined = np.concatenate([np.append(words, np.zeros(self.sampler.steps, np.uint64)) for words, _ in self.items.values()])
+        first = dict(zip(self.items, np.cumsum([0] + [len(words) + self.sampler.steps for words, _ in self.items.values()]).tolist(), strict=False))
         keys = np.stack(list(self.sampler.keys(joined, np.array([first[i] + at for i, at in places], np.int64))))
         order = np.argsort(keys.ravel(), kind="stable")
         self.keys, self.place = keys.ravel()[order], np.tile(np.array(places, np.int32), (len(keys), 1))[order]
         self.sieve = np.zeros(1 << 20, bool)
         self.sieve[self.keys >> np.uint64(44)] = True
 
-    def _walks_for(self, recall: float) -> int:
-        """The fewest walks that find edited copies of the items, as different as allowed, at the rate ``recall``."""
+    def _walks_for(self, recall: float) -> int | None:
+        """The fewest walks that find copies with all allowed edits at the rate ``recall``; None if these do not."""
         rng = np.random.default_rng(5)
-        chosen = rng.permutation(self.long)[:200]
-        found = np.zeros(MAX_WALKS, np.int64)
-        for i in chosen:
-            _, words, most = self.items[i]
+        found = np.zeros(len(self.sampler.plans), np.int64)
+        for i in rng.choice(list(self.items), TRIALS).tolist():
+            words, most = self.items[i]
             copy = words.tolist()
             for _ in range(most):
-                at = int(rng.integers(len(copy)))
-                copy[at:at + int(rng.integers(2))] = rng.integers(1, 1 << 62, int(rng.integers(2)), np.uint64).tolist()
+                at, other = int(rng.integers(len(copy))), int(rng.integers(1, 1 << 62, dtype=np.uint64))
+                copy[at:at + 1] = ([other], [], [copy[at], other])[int(rng.integers(3))]  # changed, left out or added
             lead = int(rng.integers(self.stride))
             text = np.array([*rng.integers(1, 1 << 62, lead, np.uint64).tolist(), *copy], np.uint64)
             hit = [any(self.place[k][0] == i for k, _ in self._matches(key, np.arange(len(key))))
@@ -171,8 +167,8 @@ class Benchmark:
             walks = np.flatnonzero(hit) // SAMPLINGS_PER_WALK
             if len(walks):
                 found[walks[0]:] += 1
-        enough = np.flatnonzero(found >= recall * len(chosen))
-        return int(enough[0]) + 1 if len(enough) else MAX_WALKS
+        enough = np.flatnonzero(found >= recall * TRIALS)
+        return int(enough[0]) + 1 if len(enough) else None
 
     def _matches(self, keys: np.ndarray, rows: np.ndarray):
         """``(index entry, row)`` for every key that the index holds."""
@@ -182,11 +178,8 @@ class Benchmark:
             for entry in range(a, b):
                 yield entry, row
 
-    def search(self, words: np.ndarray, document: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], int]:
-        """Edits by (document, item) for the documents whose words lie one after another in ``words``."""
-        found = self._word_for_word(words, document)
-        if not self.long:
-            return found
+    def search(self, words: np.ndarray, document: np.ndarray, bounds: np.ndarray, found: dict[tuple[int, int], int]) -> None:
+        """Add the edits by (document, item) to ``found``."""
         starts, tried = np.arange(0, len(words), self.stride), set()
         for keys in self.sampler.keys(words, starts):
             for entry, start in self._matches(keys, starts):
@@ -195,19 +188,50 @@ class Benchmark:
                 if (start - offset, item) in tried:
                     continue
                 tried.add((start - offset, item))
-                _, own, most = self.items[item]
+                own, most = self.items[item]
                 begin = max(int(bounds[doc]), start - offset - most)
                 end = min(int(bounds[doc + 1]), start - offset + len(own) + most)
                 edits = edits_to_find(own, words[begin:end])
                 if edits <= min(most, found.get((doc, item), most)):
                     found[doc, item] = edits
-        return found
 
 
+class Benchmark:
+    """The items' words, and indexes to search for them."""
+
+    def __init__(self, items: list[tuple[int, str]], similarity: float, recall: float):
+        self.items: list[tuple[int, np.ndarray]] = []
+        self.exact: dict[int, dict[int, list[int]]] = {}  # items that allow no edit, by number of words and key
+        edited = []
+        for (item_id, _), text in zip(items, comparable(pa.array([x for _, x in items], pa.string())).to_pylist(), strict=True):
+            words = word_hashes(np.frombuffer(text, np.uint8))[0]
+            most = math.floor(len(words) * (1 - similarity) + 1e-9)
+            if most:
+                edited.append((len(words), len(self.items), (words, most)))
+            elif len(words):
+                self.exact.setdefault(len(words), {}).setdefault(int(_sequences(words, len(words))[0]), []).append(len(self.items))
+            self.items.append((item_id, words))
+        # Items up to twice as long as the shortest share an index, so that short ones do not shorten the windows of others.
+        groups: list[dict] = []
+        shortest = 0
+        for size, i, item in sorted(edited, key=lambda x: x[:2]):
+            if not groups or (size >= 2 * shortest and shortest * 2 // 3 < MAX_WINDOW_WORDS):
+                groups.append({})
+                shortest = size
+            groups[-1][i] = item
+        self.indexes = [ItemIndex(group, recall) for group in groups]
+
+    def search(self, words: np.ndarray, document: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], int]:
+        """Edits by (document, item) for the documents whose words lie one after another in ``words``."""
+        found = self._word_for_word(words, document)
+        for index in self.indexes:
+            index.search(words, document, bounds, found)
+        return found
+
     def _word_for_word(self, words: np.ndarray, document: np.ndarray) -> dict[tuple[int, int], int]:
-        """The short items in every document, with no edits."""
+        """The items that allow no edit, in every document."""
         found = {}
-        for n, by_key in self.short.items():
+        for n, by_key in self.exact.items():
             if len(words) < n:
                 continue
             keys = _sequences(words, n)
@@ -233,9 +257,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
     """``(key, item_id, edits, item_words)`` for each benchmark item that a document contains.
 
     An item counts as contained if some stretch of the document is at most ``1 - similarity``
-    of the item's words in edits away. NULL and empty texts contain nothing. Items under 8
-    words count only where they stand word for word; a single common word is found in many
-    documents. In scripts without spaces every character is a word. A benchmark of any size is searched in
+    of the item's words in edits away; an item of four words or fewer must stand word for word.
+    NULL and empty texts contain nothing. In scripts without spaces every character is a word. A benchmark of any size is searched in
     passes of about 10,000 items. Repeated documents and items each give their own rows.
     """
     source = docs.select(F.col(key).cast("long").alias(key), F.col(text).alias("text"))
@@ -252,11 +275,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.99,
-                         text: str = "text", item_text: str = "text", item_key: str = "item_id") -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item, by the rules of ``contaminated``."""
-    def clean(batch, found, _):
+                         text: str = "text", item_text: str = "text", item_key: str = "item_id",
+                         min_words: int = REMOVING_WORDS) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item of ``min_words`` or more, by the rules of ``contaminated``."""
+    def clean(batch, found, items):
         keep = np.ones(batch.num_rows, bool)
-        keep[[row for row, _ in found]] = False
+        keep[[row for row, item in found if len(items[item][1]) >= min_words]] = False
         return batch.filter(pa.array(keep)).columns
 
     for items in _passes(benchmark, similarity, recall, item_text, item_key):

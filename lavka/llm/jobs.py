@@ -20,13 +20,14 @@ from lavka.llm import (
     language_id,
     line_dedup,
     quality_classifier,
+    secret_scan,
     simhash,
     substring_dedup,
     token_counts,
     url_filter,
     whitening,
 )
-from lavka.llm.tables import id_remainder, read_table, sampled
+from lavka.llm.tables import id_remainder, read_table, sampled, stored
 
 URL_LISTS = [
     url_filter.ListRule("block", "net"),
@@ -62,6 +63,13 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality_classifier.score(docs, model).select("doc_id", (split == 2).alias("held_out"), "score", "predicted")
 
 
+def secret_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents; the forest learns from findings whose format is known."""
+    docs = read_table(spark, folder, "documents")
+    found = stored(secret_scan.candidates(docs, secret_scan.learn_lexicon(docs)), "secret-candidates")
+    return secret_scan.scan(found, secret_scan.train(secret_scan.label_known_formats(found)))
+
+
 def host_rules_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and the keep-or-drop verdict of every document, with its source as the host."""
     return host_rules.judged(read_table(spark, folder, "documents"))

@@ -48,16 +48,16 @@ class LanguageModel:
     def predict(self, text: str | None, evidence: int = 40) -> tuple[str, float]:
         """The likeliest language and its posterior probability.
 
-        The grams of a text repeat each other, so their evidence is scaled down to that of
-        ``evidence`` independent ones; otherwise every long text would score 1.
+        The grams of a text repeat each other, so for the probability their evidence is scaled down
+        to that of ``evidence`` independent ones; otherwise every long text would score 1.
         """
         buckets = ngram_buckets(text)
         if not len(buckets) or not self.languages:
             return NO_LANGUAGE, 0.0
         fit = np.array([row.take(buckets).sum(dtype=np.float64) for row in self.log_gram])
+        best = int((fit + self.log_prior).argmax())
         fit = fit * min(1.0, evidence / len(buckets)) + self.log_prior
         share = np.exp(fit - fit.max())
-        best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum())
 
 
@@ -99,8 +99,9 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang",
     return LanguageModel(languages, log_gram, np.log(np.array([sizes[x] for x in languages]) / sum(sizes.values())))
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """One row per row of ``docs``: the columns in ``keep``, ``lang_pred`` and ``score`` (0 to 1).
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
+             language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """One row per row of ``docs``: the columns in ``keep``, then ``language`` and ``score`` (0 to 1).
 
     A text that is NULL, empty or without any letter gets ``und`` with score 0. Of equally
     likely languages the first in alphabetical order wins.
@@ -112,7 +113,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tu
             found = [shared.value.predict(x) for x in batch["__text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in keep), pa.array([x for x, _ in found], pa.string()), pa.array([y for _, y in found], pa.float64())],
-                names=[*keep, "lang_pred", "score"])
+                names=[*keep, language, score])
 
     source = docs.select(*keep, F.col(text).alias("__text"))
-    return per_text(source, predict, f"{fields(docs, keep)}, lang_pred string, score double")
+    return per_text(source, predict, f"{fields(docs, keep)}, `{language}` string, `{score}` double")

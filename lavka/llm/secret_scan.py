@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lavka.llm.tables import per_text, sampled, stored, text_of
+from lavka.runtime import new_run_dir
 
 # Runs of key characters that hold a digit, and longer ones without.
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
@@ -39,10 +40,9 @@ class Lexicon:
     pairs: dict[str, float]
 
 
-def learn_lexicon(docs: DataFrame, text: str = "text", texts: int = 5_000, words: int = 20_000) -> Lexicon:
-    """The ``words`` most common words of 4 to 12 letters in about ``texts`` documents (all, if fewer)."""
-    some = sampled(docs.select(text_of(text).alias("text")), "text", texts)
-    counted = (some.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\w+/-])[a-z]{4,12}(?![\w+/-])"), 0)).alias("word"))
+def learn_lexicon(docs: DataFrame, text: str = "text", words: int = 20_000) -> Lexicon:
+    """The ``words`` most common words of 4 to 12 letters in all texts."""
+    counted = (docs.select(text_of(text).alias("text")).select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\w+/-])[a-z]{4,12}(?![\w+/-])"), 0)).alias("word"))
                .groupBy("word").count().where("count > 2").orderBy(F.desc("count"), "word").limit(words).collect())
     pairs = Counter()
     for row in counted:
@@ -109,9 +109,23 @@ def train(findings: DataFrame, label: str = "label", most: int = 20_000, trees:
     parts = [sampled(known.where(F.col("label") == x), "candidate", most) for x in (0, 1)]
     if any(part.isEmpty() for part in parts):
         return None
-    steps = [VectorAssembler(inputCols=FEATURES, outputCol="features")]
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=1).fit(steps[0].transform(parts[0].unionByName(parts[1])))
-    return PipelineModel([*steps, forest])
+    steps = [VectorAssembler(inputCols=FEATURES, outputCol="features"), RandomForestClassifier(numTrees=trees, maxDepth=6, seed=1)]
+    # A fitted forest carries a summary that refers to its training data; the saved one does not, so only that goes to the tasks.
+    path = new_run_dir(findings.sparkSession, "secret-forest")
+    Pipeline(stages=steps).fit(parts[0].unionByName(parts[1])).save(path)
+    return PipelineModel.load(path)
+
+
+def label_known_formats(found: DataFrame) -> DataFrame:
+    """Rows of ``candidates`` with a ``label`` where the format alone decides, NULL elsewhere.
+
+    Cloud access keys and assigned hexadecimal passwords or tokens are secrets; pure numbers and
+    long words are not.
+    """
+    word, before = F.col("candidate"), F.col("before")
+    assigned = before.rlike("(password=|token = \")$") & word.rlike("^[0-9a-f]+$")
+    return found.withColumn("label", F.when(word.rlike("^AKIA[A-Z2-7]{16}$") | assigned, 1)
+                            .when(word.rlike("^[0-9-]+$") | word.rlike("^[A-Za-z]+$"), 0))
 
 
 def scan(found: DataFrame, model: PipelineModel | None, threshold: float = 0.5, key: str = "doc_id") -> DataFrame:

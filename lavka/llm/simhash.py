@@ -92,9 +92,10 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_distance: i
             yield pa.RecordBatch.from_arrays([*batch.columns, bits], names=[*columns, "__bits"])
 
     member = _members(stored(fingerprints(docs, shingle_words, text, key), "fingerprints"), max_distance, key)
-    first = member.groupBy("component").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "bits")).alias("first")).select("first.first_id", "first.bits")
+    first = member.groupBy("component").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "bits")).alias("first")).select(
+        F.col("first.first_id").alias("__first_id"), F.col("first.bits").alias("__first_bits"))
     marked = per_text(docs, run, f"{fields(docs, columns)}, `__bits` long")
-    return (marked.join(first, (F.col("__bits") == F.col("bits")) & F.col(key).cast("long").eqNullSafe(F.col("first_id")), "left_semi")
+    return (marked.join(first, (F.col("__bits") == F.col("__first_bits")) & F.col(key).cast("long").eqNullSafe(F.col("__first_id")), "left_semi")
             .dropDuplicates([key, "__bits"]).drop("__bits"))
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from lavka.llm.tables import sampled, stored, text_of
 
 _BAD = "label:bad"
+# Standard deviations that a rule's share of bad pages must lie above the usual one.
+CERTAINTY = 3.0
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -49,26 +51,44 @@ def url_words(url: Column) -> Column:
     return F.array_distinct(F.filter(F.split(rest, r"[^\p{L}\p{N}_-]+"), lambda x: x.rlike(r"\p{L}")))
 
 
-def mine_rules(labelled: DataFrame, url: str = "url", bad: str = "bad", min_support: float = 0.001,
+def _lower_bound(bad: Column, pages: Column) -> Column:
+    """A share of bad pages that the true one exceeds with near certainty (Wilson's bound)."""
+    share = bad / pages
+    return ((share + CERTAINTY ** 2 / (2 * pages) - CERTAINTY * F.sqrt(share * (1 - share) / pages + CERTAINTY ** 2 / (4 * pages * pages)))
+            / (1 + CERTAINTY ** 2 / pages))
+
+
+def _fitting(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows of ``pages`` (with ``own``, their URL words) beside every rule whose words they all hold."""
+    return (pages.withColumn("lead", F.explode("own")).join(rules, "lead").where(F.size(F.array_except("words", "own")) == 0).drop("lead"))
+
+
+def mine_rules(labelled: DataFrame, url: str = "url", bad: str = "bad", min_pages: int = 20,
                min_confidence: float = 0.6, most_pages: int = 50_000) -> DataFrame:
     """``(lead, words, confidence)``: word combinations of which ``min_confidence`` lead to bad pages.
 
     Learns from about ``most_pages`` of the labelled pages, or all if there are fewer; NULL
-    labels are ignored. A combination with its label must make up ``min_support`` of them.
+    labels are ignored. Combinations are mined from two thirds of them, and must lead to at least
+    ``min_pages`` bad ones. Of these, only those stay that also hold on the other third: there, the
+    share of bad pages must lie above that of all pages, beyond what chance explains.
     ``lead`` is the rarest word of a combination, under which the index lists it.
     """
     pages = sampled(labelled.where(F.col(bad).isNotNull()).select(F.col(url).alias("url"), F.col(bad).alias("bad")), "url", most_pages)
-    baskets = stored(pages.select(F.when(F.col("bad"), F.concat(url_words(text_of("url")), F.array(F.lit(_BAD))))
-                                  .otherwise(url_words(text_of("url"))).alias("items")).where("size(items) > 0"), "url-words")
-    if baskets.isEmpty():
-        return baskets.selectExpr("'' as lead", "items as words", "0D as confidence")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.col("consequent")[0] == _BAD).select(
-        F.sort_array("antecedent").alias("words"), "confidence")
+    known = stored(pages.select("bad", url_words(text_of("url")).alias("own"), (F.pmod(F.xxhash64("url", F.lit("check")), F.lit(3)) == 0).alias("aside"))
+                   .where("size(own) > 0"), "url-words")
+    baskets = known.where("not aside").select(F.when(F.col("bad"), F.concat("own", F.array(F.lit(_BAD)))).otherwise(F.col("own")).alias("items"))
+    n, rate = known.agg(F.count_if(~F.col("aside")), F.avg(F.col("bad").cast("double"))).first()
+    if n < min_pages:
+        return known.selectExpr("'' as lead", "own as words", "0D as confidence").limit(0)
+    model = FPGrowth(itemsCol="items", minSupport=min_pages / n, minConfidence=min_confidence).fit(baskets)
+    found = model.associationRules.where(F.col("consequent")[0] == _BAD).select(F.sort_array("antecedent").alias("words"), "confidence")
     often = model.freqItemsets.where("size(items) = 1").select(F.col("items")[0].alias("lead"), "freq")
     rarest = Window.partitionBy("words").orderBy("freq", "lead")
-    return (found.select("words", "confidence", F.explode("words").alias("lead")).join(often, "lead")
-            .withColumn("place", F.row_number().over(rarest)).where("place = 1").select("lead", "words", "confidence"))
+    rules = stored(found.select("words", "confidence", F.explode("words").alias("lead")).join(often, "lead")
+                   .withColumn("place", F.row_number().over(rarest)).where("place = 1").select("lead", "words", "confidence"), "url-rules")
+    held = (_fitting(known.where("aside"), rules).groupBy("words").agg(F.count_if("bad").alias("bad"), F.count("*").alias("pages"))
+            .where(_lower_bound(F.col("bad"), F.col("pages")) > rate))
+    return rules.join(held, "words", "left_semi").select("lead", "words", "confidence")
 
 
 def judge(pages: DataFrame, lists: list[ListRule], mined: DataFrame, url: str = "url", key: str = "page_id") -> DataFrame:
@@ -88,9 +108,7 @@ def judge(pages: DataFrame, lists: list[ListRule], mined: DataFrame, url: str =
 
     open_urls = listed.where("rule is null and host <> ''").select(F.col("url").alias("matched")).distinct()
     words = open_urls.withColumn("own", url_words(F.col("matched")))
-    hits = (words.select("matched", "own", F.explode("own").alias("lead")).join(mined, "lead")
-            .where(F.size(F.array_except("words", "own")) == 0)
-            .groupBy("matched").agg(F.max("confidence").alias("confidence")))
+    hits = _fitting(words, mined).groupBy("matched").agg(F.max("confidence").alias("confidence"))
     return (listed.join(hits, (F.col("url") == F.col("matched")) & F.col("rule").isNull(), "left")
             .select(key, "host", "path", "rule",
                     F.coalesce("listed", F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")).alias("verdict"),

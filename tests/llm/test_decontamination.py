@@ -17,7 +17,8 @@ def changed(words, edits):
     words = list(words)
     for _ in range(edits):
         at = DRAW.randrange(len(words))
-        words[at:at + DRAW.randrange(2)] = prose(DRAW.randrange(2))
+        other = DRAW.choice(WORDS)
+        words[at:at + 1] = DRAW.choice([[other], [], [words[at], other]])
     return words
 
 
@@ -81,7 +82,21 @@ def test_short_items_are_found_word_for_word(spark):
     texts = ["Say: which river, is LONGEST today", "which river was longest", "grey basalt and basalt", "which river", "is longest", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted(tuple(r) for r in dc.contaminated(docs, items).collect()) == [(0, 1, 0, 4), (0, 2, 0, 4), (2, 3, 0, 1)]
-    assert sorted(r["doc_id"] for r in dc.without_contaminated(docs, items).collect()) == [1, 3, 4, 5]
+    assert sorted(r["doc_id"] for r in dc.without_contaminated(docs, items, min_words=1).collect()) == [1, 3, 4, 5]
+    assert dc.without_contaminated(docs, items).count() == 6  # so few words show no leak
+
+
+def test_every_allowed_edit_is_found(spark):
+    """Copies with as many edits as allowed, compared with the edit distance of every pair."""
+    items = [prose(n) for n in [*range(5, 30), 48, 60, 100] for _ in range(8)]
+    docs = [prose(DRAW.randint(0, 9)) + changed(x, len(x) // 5) + prose(DRAW.randint(0, 9)) for x in items]
+    found = {(r["doc_id"], r["item_id"]): r["edits"] for r in dc.contaminated(*(
+        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], f"{key} long, text string")
+        for rows, key in ((docs, "doc_id"), (items, "item_id")))).collect()}
+    coded = {w: i for i, w in enumerate({w for x in docs + items for w in x}, 1)}
+    hashed = [[np.array([coded[w] for w in x], np.uint64) for x in rows] for rows in (docs, items)]
+    real = {(d, i): n for d, x in enumerate(hashed[0]) for i, item in enumerate(hashed[1]) if (n := dc.edits_to_find(item, x)) <= len(item) // 5}
+    assert found.keys() <= real.keys() and len(found) >= 0.98 * len(real)
 
 
 def test_scripts_without_spaces(spark):

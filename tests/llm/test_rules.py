@@ -40,7 +40,7 @@ def test_url_lists_and_mined_rules(spark):
     lists = [url_filter.ListRule("block", "net"), url_filter.ListRule("allow", "example.net", "/en/")]
     urls = ["https://A.Example.NET/en/1", "http://example.net/de/", "http://notexample.net/en/", "http://x.org/en/?u=net/", None,
             "no scheme", "", "http://internet", "https://pills.org/cheap/3#top", "https://pills.org/notes/3", "http://net/x"]
-    labelled = spark.createDataFrame([(f"http://{h}.org/{p}/{i}", h == "pills" and p == "cheap") for i in range(30)
+    labelled = spark.createDataFrame([(f"http://{h}.org/{p}/{i}", h == "pills" and p == "cheap") for i in range(90)
                                       for h in ("pills", "news") for p in ("cheap", "notes")] + [(None, True), ("http://a", None)], "url string, bad boolean")
     mined = url_filter.mine_rules(labelled, min_confidence=0.9)
     pages = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(urls)], "page_id long, url string, rule string, host string")
@@ -51,3 +51,9 @@ def test_url_lists_and_mined_rules(spark):
         ("", "", None, "allow"), ("", "", None, "allow"), ("internet", "", None, "allow"),
         ("pills.org", "/cheap/3", None, "block"), ("pills.org", "/notes/3", None, "allow"), ("net", "/x", "net/", "block")]
     assert url_filter.judge(pages.limit(0), lists, url_filter.mine_rules(labelled.limit(0))).count() == 0
+
+
+def test_labels_unrelated_to_urls_give_no_rules(spark):
+    pages = spark.range(6000).selectExpr("concat('http://h', id % 40, '.org/', id % 7, 'x/y', id % 11, 'z') as url", "crc32(cast(id as string)) % 7 = 0 as bad")
+    for confidence in (0.6, 0.1):
+        assert url_filter.mine_rules(pages, min_confidence=confidence).count() == 0

@@ -18,8 +18,8 @@ from lavka.llm.tables import id_remainder, read_table, stored
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the known languages; texts without letters and unclear mixtures go."""
     model = language_id.train(docs.where(id_remainder("doc_id", 5) != 0))
-    found = language_id.identify(docs, model, keep=tuple(docs.columns))
-    return found.where((F.col("lang_pred") != language_id.NO_LANGUAGE) & (F.col("score") >= 0.5)).select(*docs.columns)
+    found = language_id.identify(docs, model, keep=tuple(docs.columns), language="__language", score="__score")
+    return found.where((F.col("__language") != language_id.NO_LANGUAGE) & (F.col("__score") >= 0.5)).select(*docs.columns)
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,17 +9,20 @@ absorbs hot products and the shared guest customer.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lavka.functions.columns import full_name, midnight, money, month_start, report_line
 from lavka.model import COMPLETED, LOW_STOCK_THRESHOLD, Store
+from lavka.runtime import cut_lineage
 
 RECENT_DAYS = 7
 TOP_PRODUCTS = 3
 LATEST_ORDERS = 5
+# Orders looked at for each one wanted, as some name no customer, product or status.
+TAKEN_PER_ORDER = 20
 
 
 def _status_names(store: Store) -> DataFrame:
@@ -128,25 +131,45 @@ def latest_order() -> list:
     return [F.col("date_order").desc_nulls_first(), F.col("id").desc()]
 
 
-def latest_orders(store: Store, n: int = LATEST_ORDERS) -> DataFrame:
+def latest_orders(store: Store, n: int = LATEST_ORDERS, newest_first: Iterable[DataFrame] | None = None) -> DataFrame:
     """The ``n`` newest orders whose customer, product and status resolve; NULL dates rank first.
 
-    Orders are matched with the ids of the other tables only; each task then keeps its ``n``
-    newest, and names are added to the ``n`` that remain.
+    The newest orders are taken from the top first and then matched with the other tables; only
+    if too many of them resolve to nothing, more are taken. ``newest_first`` may give the orders in
+    parts of which each ranks wholly before the next; parts after the ``n``-th order are never read.
     """
-    orders = store.orders
-    for key, table in (("status_id", store.status), ("product_id", store.product), ("customer_id", store.customer)):
-        orders = orders.join(table.select(F.col("id").alias(key)), key, "left_semi")
+    found, missing = None, n
+    for part in [store.orders] if newest_first is None else newest_first:
+        known = _latest_known(store, part, missing)
+        found = known if found is None else found.unionByName(known)
+        missing = n - found.count()
+        if missing <= 0:
+            break
+    if found is None:
+        found = store.orders.limit(0)
     customers = store.customer.select(F.col("id").alias("customer_id"), "first_name", "last_name")
     products = store.product.select(F.col("id").alias("product_id"), "description")
     return (
-        orders.orderBy(*latest_order()).limit(n)
-        .join(_status_names(store), "status_id").join(products, "product_id").join(customers, "customer_id")
+        found.join(_status_names(store), "status_id").join(products, "product_id").join(customers, "customer_id")
         .select("id", "date_order", "first_name", "last_name", "description", "quantity", "status")
         .orderBy(*latest_order()).limit(n)
     )
 
 
+def _latest_known(store: Store, orders: DataFrame, n: int) -> DataFrame:
+    """The ``n`` newest of ``orders`` that resolve, written once."""
+    taken = TAKEN_PER_ORDER * n
+    while True:
+        newest = cut_lineage(orders.orderBy(*latest_order()).limit(taken))
+        known = newest
+        for key, table in (("status_id", store.status), ("product_id", store.product), ("customer_id", store.customer)):
+            known = known.join(table.select(F.col("id").alias(key)), key, "left_semi")
+        known = cut_lineage(known.orderBy(*latest_order()).limit(n))
+        if known.count() >= n or newest.count() < taken:
+            return known
+        taken *= 100
+
+
 def order_report_lines(latest: DataFrame) -> DataFrame:
     """Render rows of :func:`latest_orders` as fixed-width report lines: (id, line)."""
     return latest.select(

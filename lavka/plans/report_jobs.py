@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lavka.functions.columns import REPORT_HEADER, REPORT_RULE
 from lavka.operators import reports
 from lavka.runtime import cut_lineage, new_run_dir, today
+from lavka.sources.months import MonthlyOrders
 from lavka.sources.store import load_snapshot, load_store, read_table, write_snapshot
 from lavka.model import PRODUCT
 
@@ -38,7 +39,7 @@ def low_stock_products_job(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def latest_orders_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    return reports.latest_orders(load_store(spark, store_dir))
+    return reports.latest_orders(load_store(spark, store_dir), newest_first=MonthlyOrders.of_store(spark, store_dir).newest_first())
 
 
 def export_report(lines: DataFrame, folder: str) -> str:

@@ -24,6 +24,12 @@ def any_exists(spark: SparkSession, pattern: str) -> bool:
     return bool(fs.globStatus(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path``, sorted."""
+    fs, hpath = _fs_path(spark, path)
+    return sorted(str(found.getPath().toString()) for found in fs.listStatus(hpath) if found.isDirectory())
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file atomically enough for a commit marker (fails if it exists)."""
     fs, hpath = _fs_path(spark, path)

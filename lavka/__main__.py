@@ -35,6 +35,7 @@ JOBS = {
     "order_report_lines": report_jobs.order_report_lines_job,
     "incremental_recent_orders": report_jobs.incremental_recent_orders_job,
     "order_status_funnel": report_jobs.order_status_funnel_job,
+    "demand_forecast": report_jobs.demand_forecast_job,
     "projected_stock": report_jobs.projected_stock_job,
     "freeze_order_prices": timeline_jobs.freeze_order_prices_job,
     "stock_ledger": timeline_jobs.stock_ledger_job,

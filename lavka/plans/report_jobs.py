@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from lavka.functions.columns import REPORT_HEADER, REPORT_RULE
 from lavka.operators import reports
+from lavka.operators.forecast import demand_forecast
 from lavka.runtime import cut_lineage, new_run_dir, today
 from lavka.sources.months import MonthlyOrders
 from lavka.sources.store import load_snapshot, load_store, read_table, write_snapshot
-from lavka.model import PRODUCT
+from lavka.model import ORDERS, PRODUCT
 
 
 def recent_orders_job(spark: SparkSession, store_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -98,3 +99,8 @@ def projected_stock_job(spark: SparkSession, store_dir: str) -> DataFrame:
     from lavka.operators.outlook import projected_stock
 
     return projected_stock(load_store(spark, store_dir))
+
+
+def demand_forecast_job(spark: SparkSession, store_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Units of every product expected in the four weeks from ``as_of`` on."""
+    return demand_forecast(read_table(spark, store_dir, ORDERS), read_table(spark, store_dir, PRODUCT), as_of or today(spark))

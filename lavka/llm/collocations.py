@@ -25,7 +25,7 @@ PHRASES = 2000
 NO_LANGUAGE = "und"
 # Phrases that begin with the same word are spread over so many groups by their second word.
 SLICES = 16
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 8 << 20
 # Sequences of up to so many words are counted by hash first.
 SIFTED_WORDS = 3
 PARTS = 64

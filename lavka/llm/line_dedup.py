@@ -57,7 +57,6 @@ class Lines:
         n = len(self.lines)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.lines), np.uint64, n) ^ np.uint64(1 << 63)
         self._hashed = hashes.tobytes()
-        self.hashes = hashes.view(np.int64).tolist()
         sizes = [x.count(" ") + 1 if x else 0 for x in self.lines]
         if self._unspaced:  # every character of such a script counts as a word
             sizes = [max(n, len(_UNSPACED.findall(x))) for n, x in zip(sizes, self.lines, strict=True)]
@@ -83,23 +82,30 @@ class Lines:
         return [self._text[i] for i in accumulate(map(len, self.lines[:-1]), lambda at, size: at + 1 + size)]
 
     def _choose(self) -> None:
-        """Choose the chunks to compare, and let them reach over the lines after them until they have ``CHUNK_WORDS`` words."""
-        words, reach = self.words_before, 0
-        self.compared, self.back, short = [], [], 0
-        for n, (start, end) in enumerate(self.chunks):
-            # Where the chunks begin that are too short to be found for certain, and the one before them.
-            self.back.append(self.chunks[max(n - 1 - short, 0)][0])
-            reach = max(reach, end)
-            if words[end] - words[start] >= CHUNK_WORDS:
+        """Choose the chunks to compare, and let them reach over the lines after them until they have ``CHUNK_WORDS`` words.
+
+        ``back`` says for each where the chunks before it begin that are too short to be found for
+        certain, and the one before them.
+        """
+        words, chunks, last = self.words_before, self.chunks, len(self.words_before) - 1
+        self.compared, self.back = compared, back = [], []
+        reach = short = 0
+        for n, (start, end) in enumerate(chunks):
+            if end > reach:
+                reach = end
+            if words[end] - words[start] < CHUNK_WORDS:
+                while words[reach] - words[start] < CHUNK_WORDS and reach < last:
+                    reach += 1
+                chunks[n] = start, reach
+                if short < FOLLOWED_CHUNKS:
+                    short += 1
+                    continue
+                compared.append(n)
+                back.append(chunks[max(n - 1 - short, 0)][0])
+            else:
+                compared.append(n)
+                back.append(chunks[max(n - 1 - short, 0)][0])
                 short = 0
-                self.compared.append(n)
-                continue
-            while words[reach] - words[start] < CHUNK_WORDS and reach + 1 < len(words):
-                reach += 1
-            self.chunks[n] = start, reach
-            if short == FOLLOWED_CHUNKS:
-                self.compared.append(n)
-            short = min(short + 1, FOLLOWED_CHUNKS)
 
     def words(self, start: int, end: int) -> int:
         return self.words_before[end] - self.words_before[start]
@@ -108,17 +114,17 @@ class Lines:
         """The lines joined by newlines, whatever stood between them."""
         return "\n".join(self.lines[start:end])
 
-    def beside(self, n: int) -> tuple[list[int], list[int]]:
-        """Hashes of the lines before and after the ``n``-th compared chunk as far as the next ones, the nearest first.
+    def beside(self, n: int) -> tuple[bytes, bytes]:
+        """Hashes of the lines before and after the ``n``-th compared chunk as far as the next ones.
 
         Before it there is one line more, as the first cut in a copied passage also depends on
         the line before the passage.
         """
         start, end = self.chunks[self.compared[n]]
         after = self.chunks[self.compared[n + 1]][1] if n + 1 < len(self.compared) else len(self.lines)
-        return self.hashes[max(self.back[self.compared[n]] - 1, 0):start][::-1], self.hashes[end:after]
+        return self._hashed[8 * max(self.back[n] - 1, 0):8 * start], self._hashed[8 * end:8 * after]
 
-    def without(self, copies: list[tuple[int, int, list[int], list[int]]], passage_words: int = PASSAGE_WORDS) -> tuple[str, int]:
+    def without(self, copies: list[tuple[int, int, bytes, bytes]], passage_words: int = PASSAGE_WORDS) -> tuple[str, int]:
         """The text without the passages around ``copies``, and how many lines they had.
 
         A copy is the start and end of a chunk, and the lines beside its first occurrence.
@@ -126,9 +132,8 @@ class Lines:
         ends = self.ends
         gone = np.zeros(len(self.lines) + 2, bool)  # shifted by one, with an edge on both sides
         for start, end, before, after in copies:
-            left = next((k for k, h in enumerate(before) if k >= start or self.hashes[start - 1 - k] != h), len(before))
-            right = next((k for k, h in enumerate(after) if end + k >= len(self.hashes) or self.hashes[end + k] != h), len(after))
-            gone[start - left + 1:end + right + 1] = True
+            left = _same_lines(self._hashed[max(8 * start - len(before), 0):8 * start], before, from_end=True)
+            gone[start - left + 1:end + _same_lines(self._hashed[8 * end:], after) + 1] = True
         edges = np.flatnonzero(gone[1:] != gone[:-1]).reshape(-1, 2).tolist()
         for start, end in edges:
             if self.words(start, end) < passage_words:
@@ -150,6 +155,16 @@ class Lines:
         return xxhash.xxh64_intdigest(self._hashed[8 * start:8 * end]) - (1 << 63)
 
 
+def _same_lines(own: bytes, other: bytes, from_end: bool = False) -> int:
+    """How many line hashes are the same on both sides, one after another from the front or the end."""
+    n = min(len(own), len(other))
+    own, other = (own[len(own) - n:], other[len(other) - n:]) if from_end else (own[:n], other[:n])
+    if own == other:
+        return n // 8
+    apart = np.flatnonzero(np.frombuffer(own, np.int64) != np.frombuffer(other, np.int64))
+    return n // 8 - 1 - int(apart[-1]) if from_end else int(apart[0])
+
+
 def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id",
                            lines_per_chunk: int = LINES_PER_CHUNK, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """All rows and columns of ``docs`` with repeated passages taken out of ``text``, plus ``removed_lines``.
@@ -189,10 +204,10 @@ def remove_repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_
             row = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].take(row), batch["digest"].take(row), pa.array(at, pa.int32()), pa.array(hashes, pa.int64()), pa.array(chunks, pa.string()),
-                 pa.array(before, pa.list_(pa.int64())), pa.array(after, pa.list_(pa.int64()))],
+                 pa.array(before, pa.binary()), pa.array(after, pa.binary())],
                 names=["id", "digest", "at", "hash", "chunk", "before", "after"])
 
-    same_bytes = (per_text(source, bodies, f"id {id_type}, digest long, at int, hash long, chunk string, before array<long>, after array<long>")
+    same_bytes = (per_text(source, bodies, f"id {id_type}, digest long, at int, hash long, chunk string, before binary, after binary")
                   .groupBy("hash", "chunk").agg(F.count("*").alias("n"), F.min(F.struct("id", "digest", "at", "before", "after")).alias("first")))
     # A hash that stands for two different chunks (never seen in practice) removes neither.
     # Stored, so that the join below reads both sides from a shuffle and can split a hot chunk.

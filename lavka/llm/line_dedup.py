@@ -74,12 +74,14 @@ class Lines:
         self.chunks = list(zip([0, *edges], edges, strict=False))
         self._choose()
 
-    @property
-    def ends(self) -> list[str]:
-        """What stands after each line but the last."""
+    def _joined(self, runs: list[tuple[int, int]]) -> str:
+        """The lines of some runs, each with what stands before it but for the first."""
         if self._unspaced:
-            return _UNSPACED_LINE_END.split(self._text)[1::2]
-        return [self._text[i] for i in accumulate(map(len, self.lines[:-1]), lambda at, size: at + 1 + size)]
+            gaps = [0, *map(len, _UNSPACED_LINE_END.split(self._text)[1::2]), 0]
+        else:
+            gaps = [0, *[1] * (len(self.lines) - 1), 0]
+        at = [0, *accumulate(len(line) + gap for line, gap in zip(self.lines, gaps[1:], strict=True))]
+        return "".join([self._text[at[start] - (gaps[start] if n else 0):at[end] - gaps[end]] for n, (start, end) in enumerate(runs)])
 
     def _choose(self) -> None:
         """Choose the chunks to compare, and let them reach over the lines after them until they have ``CHUNK_WORDS`` words.
@@ -129,18 +131,17 @@ class Lines:
 
         A copy is the start and end of a chunk, and the lines beside its first occurrence.
         """
-        ends = self.ends
         gone = np.zeros(len(self.lines) + 2, bool)  # shifted by one, with an edge on both sides
         for start, end, before, after in copies:
             left = _same_lines(self._hashed[max(8 * start - len(before), 0):8 * start], before, from_end=True)
-            gone[start - left + 1:end + _same_lines(self._hashed[8 * end:], after) + 1] = True
+            gone[start - left + 1:end + _same_lines(self._hashed[8 * end:8 * end + len(after)], after) + 1] = True
         edges = np.flatnonzero(gone[1:] != gone[:-1]).reshape(-1, 2).tolist()
         for start, end in edges:
             if self.words(start, end) < passage_words:
                 gone[start + 1:end + 1] = False
-        kept = np.flatnonzero(~gone[1:-1]).tolist()
-        found = "".join([(ends[i - 1] if n else "") + self.lines[i] for n, i in enumerate(kept)])
-        return found, len(self.lines) - len(kept)
+        kept = np.concatenate(([False], ~gone[1:-1], [False]))
+        runs = np.flatnonzero(kept[1:] != kept[:-1]).reshape(-1, 2).tolist()
+        return self._joined(runs), len(self.lines) - int(kept.sum())
 
     def marks(self) -> Iterator[tuple[int, int, int, int]]:
         """Number, start, end and hash of every compared chunk."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +40,25 @@ def update_order_snapshot(spark: SparkSession, store_dir: str, snapshot: str, as
         left = changes.delete_orders(rows, requested, "order_id").table
         return changes.purge_cancelled_orders(changes.advance_order_status(left, status, as_of).table, status, as_of).table
 
+    run = f"{state.rstrip('/')}/run-{uuid.uuid4().hex}"
+    found, version = save_changed_months(table, intake.new_orders, kept_up, run)
+    log.commit(intake.outcomes.where(F.col("order_id").isNotNull()), version.save(run))
+    return found
+
+
+def save_changed_months(table: MonthlyOrders, new_orders: DataFrame, upkeep: Callable[[DataFrame], DataFrame],
+                        folder: str) -> tuple[DataFrame, MonthlyOrders]:
+    """Add ``new_orders``, run ``upkeep`` over all orders and write the months that differ to ``folder``.
+
+    ``upkeep`` may drop orders and change their status, each order by itself, and keeps other
+    columns. Returns the count of changes by month and the new version, not saved yet.
+    """
+    orders = table.read()
     # Dates never change, so an order stays in its month, and its old status tells whether it changed.
     marked = orders.withColumn("_was", F.col("status_id")).withColumn("_old", F.lit(True)).unionByName(
-        intake.new_orders.withColumn("_was", F.col("status_id")).withColumn("_old", F.lit(False)))
+        new_orders.withColumn("_was", F.col("status_id")).withColumn("_old", F.lit(False)))
     before = orders.groupBy(month_start("date_order").alias("month")).agg(F.count("*").alias("had"))
-    after = kept_up(marked).groupBy(month_start("date_order").alias("month")).agg(
+    after = upkeep(marked).groupBy(month_start("date_order").alias("month")).agg(
         F.count_if(~F.col("_old")).alias("added"), F.count_if("_old").alias("kept"),
         F.count_if(F.col("_old") & ~F.col("_was").eqNullSafe(F.col("status_id"))).alias("changed"))
     counted = before.withColumn("added", F.lit(0)).withColumn("kept", F.lit(0)).withColumn("changed", F.lit(0)).unionByName(
@@ -55,8 +70,6 @@ def update_order_snapshot(spark: SparkSession, store_dir: str, snapshot: str, as
     touched = [r["month"] and r["month"].date() for r in found.where("changed > 0 or removed > 0").select("month").collect()]
     in_touched = order_month().isin([F.lit(m.isoformat()).cast("date") for m in touched if m])
     in_touched = F.coalesce(in_touched, F.lit(None in touched))
-    run = f"{state.rstrip('/')}/run-{uuid.uuid4().hex}"
-    rewritten = kept_up(table.read(touched).unionByName(intake.new_orders.where(in_touched))) if touched else None
-    version = table.changed(run, kept_up(intake.new_orders.where(~in_touched)), rewritten, touched)
-    log.commit(intake.outcomes.where(F.col("order_id").isNotNull()), version.save(run))
-    return found
+    rewritten = upkeep(table.read(touched).unionByName(new_orders.where(in_touched))) if touched else None
+    version = table.changed(folder, upkeep(new_orders.where(~in_touched)), rewritten, touched)
+    return found, version

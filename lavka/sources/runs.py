@@ -42,6 +42,10 @@ class RunLog:
         row = self._rows().agg(F.max_by(SNAPSHOT, RUN).alias("s")).first()
         return row["s"] if row else None
 
+    def snapshots(self) -> list[str]:
+        """The snapshot folders of all committed runs, one per run."""
+        return [row[SNAPSHOT] for row in self._rows().select(SNAPSHOT).distinct().collect()]
+
     def commit(self, keys: DataFrame, snapshot: str) -> None:
         """Record a run: its applied keys and its snapshot folder, in one folder of the log."""
         marker = self.spark.createDataFrame([(None,) * len(self.keys.fields)], self.keys)

@@ -3,7 +3,7 @@
 Within a micro-batch the earliest ``arrived_at`` row of each key is taken with one
 aggregate (rows arriving at the same instant rank by their values, NULLs first, as
 Spark orders structs). Keys already passed on by earlier batches are recorded in a
-seen-log partitioned by a coarse value (a src_seq bucket or a request month); a batch reads
+seen-log partitioned by a coarse value such as a src_seq bucket; a batch reads
 only the log partitions that can hold its keys, and its own log partition is written under its
 batch id, so a replayed batch neither loses nor repeats a key.
 """
@@ -31,22 +31,17 @@ def first_in_batch(batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def new_first_arrivals(batch: DataFrame, batch_id: int, out_dir: str, key: str, columns: list[str],
-                       part: Column, part_type: str, by_key: bool = True, keep_from: Column | None = None) -> DataFrame:
+                       part: Column, part_type: str) -> DataFrame:
     """Rows of ``batch`` that are the first arrival of a key no earlier batch passed on.
 
-    ``part`` assigns each row its seen-log partition. Normally it follows from the key, so only
-    partitions between the batch's smallest and largest are read. With ``by_key`` false a key
-    may come again in another partition, and all from ``keep_from`` on are read; older state
-    is dropped.
+    ``part`` assigns each row its seen-log partition. It follows from the key, so only
+    partitions between the batch's smallest and largest are read.
     """
     spark = batch.sparkSession
     firsts = first_in_batch(batch, key, columns).withColumn("_part", part)
     seen = earlier_batches(spark, out_dir, "seen", batch_id, f"{key} bigint, _part {part_type}, batch_id int")
-    if by_key:
-        low, high = firsts.agg(F.min("_part"), F.max("_part")).first()
-        seen = seen.where(F.col("_part").between(low, high))
-    if keep_from is not None:
-        seen = seen.where(F.col("_part") >= keep_from)
+    low, high = firsts.agg(F.min("_part"), F.max("_part")).first()
+    seen = seen.where(F.col("_part").between(low, high))
     fresh = firsts.join(seen.select(key), key, "left_anti")
     write_batch(fresh.select(key, "_part"), out_dir, "seen", batch_id, partition_by="_part")
     return fresh.drop("_part")

@@ -3,12 +3,10 @@ monthly category sales. Each takes the feed as a folder of Parquet files."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lavka.functions.columns import midnight, month_start, wall_clock_micros
+from lavka.functions.columns import month_start, wall_clock_micros
 from lavka.model import (
     ORDER_REQUEST_SCHEMA,
     ORDER_SCHEMA,
@@ -179,42 +177,26 @@ def current_products(spark: SparkSession, product: DataFrame, out_dir: str) -> D
 
 # --- daily request counts ----------------------------------------------------------------------
 
-def stream_daily_order_requests(spark: SparkSession, source_dir: str, out_dir: str,
-                                lateness_days: int = REQUEST_LATENESS_DAYS) -> DataFrame:
+def stream_daily_order_requests(spark: SparkSession, source_dir: str, out_dir: str, lateness_days: int = REQUEST_LATENESS_DAYS,
+                                state_partitions: int | None = None) -> DataFrame:
     """Requests and requested units per day of request time, first arrival per src_seq.
 
-    The watermark is the newest request time seen by earlier batches minus the lateness
-    bound: rows placed before it are too late and dropped, and the first-arrival state of
-    months that end before it is no longer read. A request arriving within the bound updates its own
-    day. Each batch rewrites only the days it touched, adding to their totals.
+    Spark's streaming state holds the first arrival of each request placed within the last
+    ``lateness_days``, counted from the newest request time; older days leave the state, and
+    requests for them no longer count. Each batch writes only the requests it adds or corrects.
+    Requests without a request time are left out.
     """
-    stream = read_stream(spark, source_dir, ORDER_REQUEST_SCHEMA)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        marks = earlier_batches(spark, out_dir, "watermark", batch_id, "newest timestamp_ntz, batch_id int")
-        newest = marks.agg(F.max("newest")).first()[0]
-        cutoff = None if newest is None else (newest - dt.timedelta(days=lateness_days)).date()
-        rows = batch if cutoff is None else batch.where(F.col("requested_at") >= midnight(cutoff))
-        # State is kept per request month; months wholly before the watermark are not read again.
-        keep_from = None if cutoff is None else F.lit(cutoff.replace(day=1).isoformat()).cast("date")
-        firsts = cut_lineage(new_first_arrivals(rows, batch_id, out_dir, "src_seq", ["src_seq"] + REQUEST_VALUES,
-                                                F.trunc(F.to_date("requested_at"), "month"), "date", by_key=False, keep_from=keep_from))
-        inc = firsts.groupBy(F.to_date("requested_at").alias("day")).agg(
-            F.count(F.lit(1)).alias("requests"), F.sum("quantity").alias("units"))
-        before = earlier_batches(spark, out_dir, "days", batch_id, "day date, requests bigint, units bigint, batch_id int")
-        newest_row = before.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-        stored = before.join(newest_row, ["day", "batch_id"]).join(inc.select("day"), "day", "left_semi")
-        merged = inc.join(stored.select("day", F.col("requests").alias("r0"), F.col("units").alias("u0")), "day", "left")
-        units = F.when(F.col("units").isNull() & F.col("u0").isNull(), F.lit(None).cast("bigint")).otherwise(
-            F.coalesce(F.col("units"), F.lit(0)) + F.coalesce(F.col("u0"), F.lit(0)))
-        write_batch(merged.select("day", (F.col("requests") + F.coalesce(F.col("r0"), F.lit(0))).alias("requests"),
-                                  units.alias("units")), out_dir, "days", batch_id)
-        seen_now = batch.agg(F.max("requested_at").alias("m")).first()["m"]
-        top = max([t for t in (newest, seen_now) if t is not None], default=None)
-        write_batch(spark.createDataFrame([(top,)], "newest timestamp_ntz"), out_dir, "watermark", batch_id)
-
-    run_to_end(stream, f"{out_dir}/checkpoint", sink)
-    return latest_rows(spark, out_dir, "days", ["day"]).orderBy("day")
+    requests = read_stream(stream_session(spark, state_partitions), source_dir, ORDER_REQUEST_SCHEMA)
+    # The wall-clock time as an instant, since a watermark needs one.
+    placed = requests.withColumn("placed", F.timestamp_micros(wall_clock_micros("requested_at")))
+    values = ["arrived_at", *(c for c in REQUEST_VALUES if c != "arrived_at")]
+    firsts = (placed.withWatermark("placed", f"{lateness_days} days").groupBy(F.window("placed", "1 day"), "src_seq")
+              .agg(F.min(F.struct(*values)).alias("first")))
+    run_to_end(firsts.select("src_seq", "first"), f"{out_dir}/checkpoint", lambda b, i: write_batch(b, out_dir, "firsts", i), "update")
+    # A request sent again for another day has a row for each; the first arrival of all counts.
+    first = spark.read.parquet(f"{out_dir}/firsts").groupBy("src_seq").agg(F.min("first").alias("first"))
+    return first.groupBy(F.to_date("first.requested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("first.quantity").alias("units")).orderBy("day")
 
 
 # --- monthly category sales --------------------------------------------------------------------

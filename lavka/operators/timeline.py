@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lavka.functions.columns import month_start
 from lavka.model import NEW, PAID, Store
+from lavka.runtime import cut_lineage
 
 
 def _by_day() -> WindowSpec:
@@ -60,6 +61,50 @@ def freeze_order_prices(store: Store, updates: DataFrame) -> DataFrame:
     return priced.unionByName(unplaced).select("id", "unit_price", (F.col("quantity") * F.col("unit_price")).cast("decimal(23,2)").alias("amount"))
 
 
+def _price_changes(product: DataFrame, updates: DataFrame) -> DataFrame:
+    """``product_id``, ``day``, ``at`` and ``price`` of each change that gave a known product another price."""
+    moves = clear_changes(updates).select("product_id", F.to_date("changed_at").alias("day"), F.col("changed_at").alias("at"), F.struct("price").alias("to"))
+    start = product.select(F.col("id").alias("product_id"), F.struct("price").alias("start"))
+    opening = (moves.groupBy("product_id", "day").agg(F.max_by("to", "at").alias("closing"))
+               .withColumn("carried", F.last("closing", ignorenulls=True).over(_earlier_days()))
+               .join(start, "product_id").select("product_id", "day", F.coalesce("carried", "start").alias("opening")))
+    before = F.lag("to").over(Window.partitionBy("product_id", "day").orderBy("at"))
+    return (moves.withColumn("before", before).join(opening, ["product_id", "day"])
+            .where(~F.coalesce("before", "opening")["price"].eqNullSafe(F.col("to.price"))).select("product_id", "day", "at", "to.price"))
+
+
+def price_period_sales(store: Store, updates: DataFrame) -> DataFrame:
+    """Orders and units of every product in each period in which its price stayed the same.
+
+    Prices hold as in :func:`freeze_order_prices`. The first period of a product has no
+    ``valid_from`` and the last no ``valid_to``; periods without orders count 0. Orders without a
+    date or a known product are left out. Columns: product_id, valid_from, valid_to, price, orders, units.
+    """
+    changed = cut_lineage(_price_changes(store.product, updates))
+    in_day = Window.partitionBy("product_id", "day").orderBy("at")
+    days = changed.groupBy("product_id", "day").agg(F.min("at").alias("first")).withColumn("next", F.lead("first").over(_by_day()))
+    later = changed.withColumn("later", F.lead("at").over(in_day)).join(days, ["product_id", "day"]).select(
+        "product_id", F.col("at").alias("valid_from"), F.coalesce("later", "next").alias("valid_to"), "price")
+    first_change = changed.groupBy("product_id").agg(F.min("at").alias("valid_to"))
+    periods = later.unionByName(store.product.select(F.col("id").alias("product_id"), "price", F.lit(None).cast("timestamp_ntz").alias("valid_from"))
+                                .join(first_change, "product_id", "left"))
+
+    orders = store.orders.where("product_id is not null and date_order is not null").select(
+        "product_id", F.to_date("date_order").alias("day"), F.col("date_order").alias("at"), "quantity", F.lit(True).alias("is_order"))
+    events = orders.unionByName(changed.drop("price").withColumn("is_order", F.lit(False)), allowMissingColumns=True)
+    start = F.when(~F.col("is_order"), F.col("at"))
+    carried = (events.groupBy("product_id", "day").agg(F.max(start).alias("newest"))
+               .withColumn("carried", F.last("newest", ignorenulls=True).over(_earlier_days())).drop("newest"))
+    # A change at the instant of an order comes first (false sorts before true).
+    same_day = F.last(start, ignorenulls=True).over(Window.partitionBy("product_id", "day").orderBy("at", "is_order"))
+    sold = (events.withColumn("same_day", same_day).where("is_order").join(carried, ["product_id", "day"])
+            .groupBy(F.col("product_id").alias("_product"), F.coalesce("same_day", "carried").alias("_from"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units")))
+    same = (F.col("product_id") == F.col("_product")) & F.col("valid_from").eqNullSafe(F.col("_from"))
+    return periods.join(sold, same, "left").select("product_id", "valid_from", "valid_to", "price",
+                                                   *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("orders", "units")))
+
+
 def stock_ledger(store: Store, takes: DataFrame, updates: DataFrame) -> DataFrame:
     """Units ordered, units taken and closing stock per product and day on which anything happened.
 

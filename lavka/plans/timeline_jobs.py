@@ -18,6 +18,10 @@ def freeze_order_prices_job(spark: SparkSession, store_dir: str, out_dir: str |
     return spark.read.schema(prices.schema).parquet(out_dir)
 
 
+def price_period_sales_job(spark: SparkSession, store_dir: str) -> DataFrame:
+    return timeline.price_period_sales(load_store(spark, store_dir), read_feed(spark, store_dir, "product_update"))
+
+
 def stock_ledger_job(spark: SparkSession, store_dir: str) -> DataFrame:
     return timeline.stock_ledger(load_store(spark, store_dir), read_feed(spark, store_dir, "stock_take"),
                                  read_feed(spark, store_dir, "product_update"))

@@ -13,7 +13,7 @@ from tests.compare import assert_same, duck, rows_of, sql_rows
 from tests.conftest import data_dir
 from tests.edge import edge_store
 
-NAMES = ["freeze_order_prices", "stock_ledger", "allocate_stock_to_orders", "customer_retention", "unify_categories"]
+NAMES = ["freeze_order_prices", "price_period_sales", "stock_ledger", "allocate_stock_to_orders", "customer_retention", "unify_categories"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -41,3 +41,19 @@ def test_changes_at_one_instant_and_to_null(spark):
 def test_unifying_twice_changes_nothing(spark):
     once = timeline.unify_categories(edge_store(spark).product)
     assert_same(rows_of(timeline.unify_categories(once)), rows_of(once))
+
+
+def test_price_periods(spark):
+    at = lambda day, hour=0: dt.datetime(2024, 1, day, hour)
+    store = edge_store(spark)
+    start = store.product.where("id = 1").first().price
+    changes = [(1, start, 1, at(1)), (1, Decimal("5.00"), 1, at(2)), (1, Decimal("5.00"), 2, at(3)), (1, None, 1, at(3, 5)), (1, None, 2, at(9)),
+               (99, Decimal("1.00"), 1, at(2))]  # the last names no product
+    orders = spark.createDataFrame([(1, 1, at(1), 1), (2, 1, at(2), 2), (3, 1, at(3, 4), None), (4, 1, at(12), 8), (5, 1, None, 9), (6, 99, at(2), 9)],
+                                   "id long, product_id long, date_order timestamp_ntz, quantity int")
+    one = store.with_(orders=orders, product=store.product.where("id < 3"))
+    found = timeline.price_period_sales(one, spark.createDataFrame(changes, PRODUCT_UPDATE_SCHEMA)).where("product_id = 1").orderBy("valid_from")
+    assert [tuple(r)[1:] for r in found.collect()] == [
+        (None, at(2), start, 1, 1), (at(2), at(3, 5), Decimal("5.00"), 2, 2), (at(3, 5), None, None, 1, 8)]
+    untouched = timeline.price_period_sales(one, spark.createDataFrame([], PRODUCT_UPDATE_SCHEMA))
+    assert sorted((r["product_id"], r["orders"], r["units"]) for r in untouched.collect()) == [(1, 4, 11), (2, 0, 0)]

@@ -113,22 +113,26 @@ def stock_ledger(store: Store, takes: DataFrame, updates: DataFrame) -> DataFram
     left out. Columns: product_id, day, units_ordered, units_taken, closing_stock.
     """
     changed = clear_changes(updates).groupBy("product_id", F.to_date("changed_at").alias("day")).agg(
-        F.max_by(F.struct("quantity"), "changed_at").alias("set_to"), F.max("changed_at").alias("set_at"))
+        F.max_by("quantity", "changed_at").alias("set_to"), F.max("changed_at").alias("set_at"))
     taken = (takes.where("taken_at is not null").distinct().withColumn("day", F.to_date("taken_at"))
-             .join(changed.select("product_id", "day", "set_at"), ["product_id", "day"], "left"))
-    taken = taken.groupBy("product_id", "day").agg(
-        F.sum("amount").alias("taken"), F.sum(F.when(F.col("set_at").isNull() | (F.col("taken_at") >= F.col("set_at")), F.col("amount"))).alias("since_set"))
-    ordered = store.orders.groupBy("product_id", F.to_date("date_order").alias("day")).agg(F.sum("quantity").alias("ordered"))
-    touched = updates.select("product_id", F.to_date("changed_at").alias("day")).distinct()
-    days = (ordered.unionByName(taken, allowMissingColumns=True).unionByName(changed.drop("set_at"), allowMissingColumns=True)
-            .unionByName(touched, allowMissingColumns=True).where("day is not null").groupBy("product_id", "day")
-            .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("ordered", "taken", "since_set")), F.max("set_to").alias("set_to")))
-    start = store.product.groupBy(F.col("id").alias("product_id")).agg(F.struct(F.max("quantity").alias("quantity")).alias("start"))
-    run = days.join(start, "product_id").withColumn("sets", F.count("set_to").over(_by_day())).withColumn(
-        "base", F.coalesce(F.last("set_to", ignorenulls=True).over(_by_day()), "start"))
-    since = F.sum("since_set").over(Window.partitionBy("product_id", "sets").orderBy("day"))
-    return run.select("product_id", "day", F.col("ordered").alias("units_ordered"), F.col("taken").alias("units_taken"),
-                      (F.col("base.quantity") - since).alias("closing_stock"))
+             .join(changed.select("product_id", "day", "set_at"), ["product_id", "day"], "left")
+             .select("product_id", "day", F.col("amount").alias("taken"),
+                     F.when(F.col("set_at").isNull() | (F.col("taken_at") >= F.col("set_at")), F.col("amount")).alias("since_set")))
+    ordered = store.orders.select("product_id", F.to_date("date_order").alias("day"), F.col("quantity").alias("ordered"))
+    touched = updates.select("product_id", F.to_date("changed_at").alias("day"))
+    overwrites = changed.select("product_id", "day", "set_to", F.lit(True).alias("is_set"))
+    # The stock at the start is an overwrite without a day, which sorts before all days of its product.
+    start = store.product.select(F.col("id").alias("product_id"), F.lit(None).cast("date").alias("day"), F.col("quantity").alias("set_to"), F.lit(True).alias("is_set"))
+    moves = ordered.unionByName(taken, allowMissingColumns=True).unionByName(overwrites, allowMissingColumns=True).unionByName(touched, allowMissingColumns=True)
+    days = (moves.where("product_id is not null and day is not null").unionByName(start, allowMissingColumns=True).groupBy("product_id", "day")
+            .agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("ordered", "taken", "since_set")), F.max("set_to").alias("set_to"), F.max("is_set").alias("is_set")))
+    # Both passes follow one order, so the days, most of the data here, are sorted once.
+    so_far = _by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = days.withColumn("moved", F.sum("since_set").over(so_far)).withColumn("known", F.first(F.col("day").isNull()).over(so_far))
+    level = F.when(F.col("is_set"), F.struct((F.col("set_to") + F.col("moved") - F.col("since_set")).alias("quantity")))
+    return (run.withColumn("level", F.last(level, ignorenulls=True).over(so_far)).where("known and day is not null")
+            .select("product_id", "day", F.col("ordered").alias("units_ordered"), F.col("taken").alias("units_taken"),
+                    (F.col("level.quantity") - F.col("moved")).alias("closing_stock")))
 
 
 def allocate_stock_to_orders(store: Store, statuses: Sequence[str] = (NEW, PAID)) -> DataFrame:

@@ -57,3 +57,17 @@ def test_price_periods(spark):
         (None, at(2), start, 1, 1), (at(2), at(3, 5), Decimal("5.00"), 2, 2), (at(3, 5), None, None, 1, 8)]
     untouched = timeline.price_period_sales(one, spark.createDataFrame([], PRODUCT_UPDATE_SCHEMA))
     assert sorted((r["product_id"], r["orders"], r["units"]) for r in untouched.collect()) == [(1, 4, 11), (2, 0, 0)]
+
+
+def test_ledger_sorts_its_days_once(spark):
+    """The days are most of the data; each further sort in the last stage holds them all in memory again."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = timeline_jobs.stock_ledger_job(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    last_stage = plan.split("Exchange")[0]
+    assert "Window" in last_stage
+    assert last_stage.count("Sort [") == 1 and "Join" not in last_stage

@@ -4,11 +4,15 @@ Counts of word sequences are kept as sorted streams. In prefix order every phras
 follows its beginnings, so one pass over the stream tells each phrase how often its first words
 occur and whether some word always comes after it. In suffix order, the same pass answers for its
 last words and the word before. No count is looked up in a hash table.
+
+Sequences are counted once for each length, as the hash of their beginning and that of their last
+word. Only the frequent ones are then spelled out, from the phrases that are one word shorter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +29,11 @@ PHRASES = 2000
 NO_LANGUAGE = "und"
 # Phrases that begin with the same word are spread over so many groups by their second word.
 SLICES = 16
-TEXT_BYTES = 8 << 20
-# Sequences of up to so many words are counted by hash first.
-SIFTED_WORDS = 3
+TEXT_BYTES = 4 << 20
+ROWS_PER_BATCH = 1 << 16
 PARTS = 64
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Odd, so that up to 64 words of a sequence are each turned by another number of bits.
+_TURN = 11
 _PIECE_END = r"[.,;:!?\n\x0B\f\r]"
 
 
@@ -46,23 +50,31 @@ class _Tokens:
         coded = flat.filter(real).dictionary_encode()
         self.ids, self.vocabulary = coded.indices.to_numpy(), coded.dictionary
 
-    def sequences(self, filters: list[BitFilter], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For 1 to ``longest`` words, where sequences start that may be frequent, and all hashes.
+    def longer(self, lang: np.ndarray, filters: list[BitFilter]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of beginning and last word of each sequence one word longer than ``filters`` know, if its parts may be frequent.
 
-        A sequence may be if its parts one word shorter may be, and the filter of its length holds it.
+        A beginning starts with the language, whose hash ``lang`` has for every token.
         """
         own = hashes_of(self.vocabulary)[self.ids]
-        hashes, alive = own, np.ones(len(own), bool)
-        for k in range(1, longest + 1):
-            if k > 1:
-                hashes = hashes[:-1] * _MULTIPLIER + own[k - 1:]
-                alive = alive[:-1] & alive[1:] & (self.piece[:len(hashes)] == self.piece[k - 1:])
-            at = np.flatnonzero(alive)
-            if k <= len(filters):
-                at = at[filters[k - 1].holds(hashes[at])]
-                alive = np.zeros(len(hashes), bool)
-                alive[at] = True
-            yield at, hashes
+        hashes = _joined(lang, own)
+        alive = filters[0].holds(hashes)
+        for k, longer in enumerate([*filters[1:], None], 1):
+            head, last = hashes[:-1], own[k:]
+            at = np.flatnonzero(alive[:-1] & alive[1:] & (self.piece[:len(head)] == self.piece[k:]))
+            if longer is None:
+                return head[at], last[at]
+            hashes, alive = _joined(head, last), np.zeros(len(head), bool)
+            alive[at[longer.holds(hashes[at])]] = True
+
+
+def _joined(head: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The hashes of sequences from those of their beginnings and last words."""
+    return (head << np.uint64(_TURN) | head >> np.uint64(64 - _TURN)) ^ last
+
+
+def _hash_of(head: Column, last: Column) -> Column:
+    """:func:`_joined` for columns."""
+    return F.shiftleft(head, _TURN).bitwiseOR(F.shiftrightunsigned(head, 64 - _TURN)).bitwiseXOR(last)
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -105,39 +117,40 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def longer_sequences(docs: DataFrame, filters: list[BitFilter]) -> DataFrame:
-    """``(hash, n)`` of the sequences one word longer than ``filters`` know, whose parts may all be frequent.
+    """``(head, last, n)`` of the sequences one word longer than ``filters`` know, whose parts may all be frequent.
 
-    A hash that several sequences or languages share has their sum, so no frequent one is missed.
+    ``head`` is the hash of the language and all words but the last, ``last`` that of the last word.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
-    def run(batches):
-        for tokens, _, _ in _texts(batches):
-            *_, (at, hashes) = tokens.sequences(shared.value, len(shared.value) + 1)
-            found, n = np.unique(hashes[at], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
-
-    return per_text(docs, run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-
-
-def phrase_counts(docs: DataFrame, filters: list[BitFilter], max_words: int = MAX_WORDS) -> DataFrame:
-    """``(lang, phrase, f)`` of the sequences of 2 to ``max_words`` words that may be frequent by ``filters``."""
-    shared = docs.sparkSession.sparkContext.broadcast(filters)
-
     def run(batches):
         for tokens, lang, names in _texts(batches):
-            number = tokens.ids.astype(np.int64)
-            for k, (at, _) in enumerate(tokens.sequences(shared.value, max_words), 1):
-                if k == 1 or not len(at):
-                    continue
-                # A sequence is the one without its last word, by its number, and that word.
-                both = np.unique(number[at] * len(tokens.vocabulary) + tokens.ids[at + k - 1], return_inverse=True)[1]
-                first, number[at], n = _counted(lang[at], both)
-                words = [tokens.vocabulary.take(pa.array(tokens.ids[at[first] + i])) for i in range(k)]
-                yield pa.RecordBatch.from_arrays([names.take(pa.array(lang[at[first]])), pc.binary_join_element_wise(*words, " "), pa.array(n)],
-                                                 names=["lang", "phrase", "f"])
-
-    return per_text(docs, run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
+            head, last = tokens.longer(hashes_of(names)[lang], shared.value)
+            hashes = _joined(head, last)
+            order = np.argsort(hashes)
+            first = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0)[:len(order)])
+            n, at = np.diff(np.append(first, len(order))), order[first]
+            counted = pa.table({"head": head[at].view(np.int64), "last": last[at].view(np.int64), "n": n})
+            yield from counted.to_batches(ROWS_PER_BATCH)
+
+    return per_text(docs, run, "head long, last long, n long").groupBy("head", "last").agg(F.sum("n").alias("n"))
+
+
+def frequent_phrases(docs: DataFrame, words: DataFrame, min_count: int, max_words: int) -> DataFrame:
+    """``(lang, words, f)`` of all sequences of up to ``max_words`` words that occur ``min_count`` times, from the counts of single words."""
+    common = words.where(F.col("n") >= min_count).select("lang", "word", F.xxhash64("word").alias("last"), F.col("n").alias("f"))
+    found = [common.select("lang", F.array("word").alias("words"), "f", _hash_of(F.xxhash64("lang"), F.col("last")).alias("hash"))]
+    filters = []
+    # A phrase is never more frequent than its parts, so longer ones are counted only where all parts are frequent.
+    while len(found) < max_words:
+        filters.append(BitFilter.of(found[-1]))
+        heads = found[-1].select(F.col("hash").alias("head"), "lang", "words")
+        longer = (longer_sequences(docs, filters).where(F.col("n") >= min_count)
+                  .join(heads, "head").join(common.drop("f"), ["lang", "last"])
+                  .select("lang", F.array_append("words", F.col("word")).alias("words"), F.col("n").alias("f"),
+                          _hash_of(F.col("head"), F.col("last")).alias("hash")))
+        found.append(stored(longer, "frequent-phrases"))
+    return reduce(DataFrame.unionByName, found).drop("hash")
 
 
 def _along(stream: DataFrame, words: Column, side: str, max_words: int) -> DataFrame:
@@ -174,14 +187,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     source = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
     words = stored(word_counts(source), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    common = words.where(F.col("n") >= min_count)
-    # A phrase is never more frequent than its parts, so longer ones are counted only where all parts are frequent.
-    filters = [BitFilter.of(common.select(F.xxhash64("word").alias("hash")))]
-    while len(filters) < min(SIFTED_WORDS, max_words):
-        filters.append(BitFilter.of(longer_sequences(source, filters).where(F.col("n") >= min_count)))
-    counted = phrase_counts(source, filters, max_words).where(F.col("f") >= min_count)
-    streams = stored(common.select("lang", F.array("word").alias("words"), F.col("n").alias("f"))
-                     .unionByName(counted.select("lang", F.split("phrase", " ").alias("words"), "f")), "frequent-phrases")
+    streams = frequent_phrases(source, words, min_count, max_words)
 
     both = _along(_along(streams, F.col("words"), "left", max_words), F.reverse("words"), "right", max_words)
     size, a, n = F.size("words"), F.col("f").cast("decimal(19,0)"), F.col("n").cast("decimal(19,0)")

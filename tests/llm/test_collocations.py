@@ -49,3 +49,13 @@ def test_one_phrase_and_none(spark):
     assert collocations.collocations(docs.limit(0)).collect() == []
     found = collocations.collocations(docs, min_count=1).collect()
     assert [tuple(r) for r in found] == [("und", 1, "a b", 1, 1, 1, 2, 2000)]
+
+
+def test_each_length_is_counted_once(spark, monkeypatch):
+    """Frequent phrases stand in every part of the texts, so a second count would make a row for each phrase and part."""
+    docs = spark.createDataFrame([("so it goes on and on", "en")] * 40, "text string, lang string").repartition(4)
+    made, per_text = [], collocations.per_text
+    monkeypatch.setattr(collocations, "per_text", lambda df, rows, schema: made.append(per_text(df, rows, schema)) or made[-1])
+    found = collocations.collocations(docs, min_count=10).collect()
+    assert {r["phrase"] for r in found} == {"so it goes on and", "it goes on and on"}
+    assert [x.count() for x in made] == [4 * n for n in (5, 5, 4, 3, 2)]  # distinct sequences of 1 to 5 words, in 4 parts

@@ -161,7 +161,9 @@ class ItemIndex:
                 at, other = int(rng.integers(len(copy))), int(rng.integers(1, 1 << 62, dtype=np.uint64))
                 copy[at:at + 1] = ([other], [], [copy[at], other])[int(rng.integers(3))]  # changed, left out or added
             lead = int(rng.integers(self.stride))
-            text = np.array([*rng.integers(1, 1 << 62, lead, np.uint64).tolist(), *copy], np.uint64)
+            # Other words follow, as in a document; otherwise the ends would match by their padding.
+            around = rng.integers(1, 1 << 62, lead + self.sampler.steps, np.uint64).tolist()
+            text = np.array([*around[:lead], *copy, *around[lead:]], np.uint64)
             hit = [any(self.place[k][0] == i for k, _ in self._matches(key, np.arange(len(key))))
                    for key in self.sampler.keys(text, np.arange(0, len(text), self.stride))]
             walks = np.flatnonzero(hit) // SAMPLINGS_PER_WALK

@@ -27,6 +27,9 @@ from lavka.llm.tables import UNSPACED, fields, per_text, stored
 MAX_WINDOW_WORDS = 32
 SAMPLED_STEPS = 5
 SAMPLINGS_PER_WALK = 4
+# Different words that a key of an item must read. A walk can stay on one word for long; a key that reads
+# only a frequent word would make nearly every text a candidate for nearly every item.
+TELLING_WORDS = 3
 # Walks tried first; more are added while edited copies are missed.
 WALKS = 8
 MOST_WALKS = 64
@@ -82,7 +85,7 @@ class Sampler:
                       for _ in range(walks)]
 
     def keys(self, words: np.ndarray, starts: np.ndarray):
-        """For each sampling, the keys of the windows that begin at ``starts``."""
+        """For each sampling, the keys of the windows that begin at ``starts``, and the words that each key reads."""
         padded = np.append(words, np.zeros(self.steps + 1, np.uint64))
         for walk, plans in enumerate(self.plans):
             bits = _mixed(padded * np.uint64(2 * walk + 3))
@@ -96,7 +99,7 @@ class Sampler:
                 key = np.full(len(starts), walk * SAMPLINGS_PER_WALK + n + 1, np.uint64)
                 for step in plan:
                     key = _mixed(key ^ seen[int(step)])
-                yield key
+                yield key, [seen[int(step)] for step in plan]
 
 
 def edits_to_find(item: np.ndarray, text: np.ndarray) -> int:
@@ -141,12 +144,20 @@ class ItemIndex:
 
     def _index(self, walks: int) -> None:
         self.sampler = Sampler(self.window, walks)
+        listed = {i: words.tolist() for i, (words, _) in self.items.items()}
         places = [(i, at) for i, (words, _) in self.items.items() for at in range(0, len(words) - self.window // 2)]
         joined = np.concatenate([np.append(words, np.zeros(self.sampler.steps, np.uint64)) for words, _ in self.items.values()])
         first = dict(zip(self.items, np.cumsum([0] + [len(words) + self.sampler.steps for words, _ in self.items.values()]).tolist(), strict=False))
-        keys = np.stack(list(self.sampler.keys(joined, np.array([first[i] + at for i, at in places], np.int64))))
-        order = np.argsort(keys.ravel(), kind="stable")
-        self.keys, self.place = keys.ravel()[order], np.tile(np.array(places, np.int32), (len(keys), 1))[order]
+        # A window of fewer different words has no better keys; one that overhangs the end counts as the last whole one.
+        needed = np.array([min(TELLING_WORDS, len(set(words[min(at, len(words) - self.window):at + self.window])))
+                           for words, at in ((listed[i], at) for i, at in places)])
+        keys, own = [], []
+        for key, read in self.sampler.keys(joined, np.array([first[i] + at for i, at in places], np.int64)):
+            telling = np.count_nonzero(np.diff(np.sort(read, axis=0), axis=0), axis=0) + 1 >= needed
+            keys.append(key[telling]), own.append(np.array(places, np.int32)[telling])
+        keys, own = np.concatenate(keys), np.concatenate(own)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.place = keys[order], own[order]
         self.sieve = np.zeros(1 << 20, bool)
         self.sieve[self.keys >> np.uint64(44)] = True
 
@@ -165,7 +176,7 @@ class ItemIndex:
             around = rng.integers(1, 1 << 62, lead + self.sampler.steps, np.uint64).tolist()
             text = np.array([*around[:lead], *copy, *around[lead:]], np.uint64)
             hit = [any(self.place[k][0] == i for k, _ in self._matches(key, np.arange(len(key))))
-                   for key in self.sampler.keys(text, np.arange(0, len(text), self.stride))]
+                   for key, _ in self.sampler.keys(text, np.arange(0, len(text), self.stride))]
             walks = np.flatnonzero(hit) // SAMPLINGS_PER_WALK
             if len(walks):
                 found[walks[0]:] += 1
@@ -183,7 +194,7 @@ class ItemIndex:
     def search(self, words: np.ndarray, document: np.ndarray, bounds: np.ndarray, found: dict[tuple[int, int], int]) -> None:
         """Add the edits by (document, item) to ``found``."""
         starts, tried = np.arange(0, len(words), self.stride), set()
-        for keys in self.sampler.keys(words, starts):
+        for keys, _ in self.sampler.keys(words, starts):
             for entry, start in self._matches(keys, starts):
                 item, offset = self.place[entry].tolist()
                 doc = int(document[start])

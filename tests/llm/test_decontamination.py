@@ -108,3 +108,26 @@ def test_scripts_without_spaces(spark):
     docs = spark.createDataFrame([(i, f"{around}{x[:12]}，{x[12:20]}{around[0]}{x[21:]}{around}") for i, x in texts.items()] + [(9, around)],
                                  "doc_id long, text string")
     assert sorted(tuple(r) for r in dc.contaminated(docs, items).collect()) == [(i, i, 1, 30) for i in texts]
+
+
+def test_frequent_words_alone_make_no_candidates(monkeypatch):
+    """Items and a long text that share only 200 frequent words; every other word is rare."""
+    draw = random.Random(2)
+
+    def text(pairs):
+        return " ".join(f"frequent{draw.randrange(200)} rare{draw.randrange(10**6)}" for _ in range(pairs))
+
+    items = dc.Benchmark([(i, text(15)) for i in range(50)], similarity=0.8, recall=0.99)
+    words, _ = dc.word_hashes(np.frombuffer(text(10_000).encode(), np.uint8))
+    compared, compare = [], dc.edits_to_find
+    monkeypatch.setattr(dc, "edits_to_find", lambda *pair: compared.append(pair) or compare(*pair))
+    assert items.search(words, np.zeros(len(words), np.int64), np.array([0, len(words)])) == {}
+    assert len(compared) < 10
+
+
+def test_items_of_one_or_two_words_repeated(spark):
+    texts = ["stone " * 12, "stone water " * 7, "stone " * 15 + "grey water"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"so they sang {x} and left") for i, x in enumerate(texts)], "doc_id long, text string")
+    found = {tuple(r)[:3] for r in dc.contaminated(docs, items).collect()}
+    assert {(i, i, 0) for i in range(3)} <= found

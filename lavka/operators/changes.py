refresh_customer_spend_table: find the orders that differ in one pass

Symptom: A refresh scanned the stored orders eleven times, three of them to carry out deletions, four to update the sums and three to save the months.
Evidence: Over 7 million orders (0.13 GB of input), preparing the stored table included, 97.4 million rows were read at 741 CPU seconds per GB.
Fix: Upkeep marks the orders it removes instead of dropping them, so one scan yields all orders that differ. They are written once, and the sums and the months both start from them. Deletions look up requested orders, products and customers in one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1523 -> 1235 s, shuffle 6.75 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 10.38 -> 6.50 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 6379 -> 5377 s, shuffle 47.92 -> 47.98 GB, spill 0.07 -> 0.08 GB, read 62.48 -> 39.15 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 974 -> 974 MB; with hot keys, at 1 GB of input CPU 1400 -> 1186 s, shuffle 6.53 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 6.26 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -197,10 +197,14 @@ def delete_customers_without_orders(customer: DataFrame, orders: DataFrame) -> C
 
 def purge_cancelled_orders(orders: DataFrame, status: DataFrame, as_of: dt.date, years: int = PURGE_YEARS,
                            name: str = CANCELLED) -> Change:
-    """Remove ``name`` orders dated before midnight ``years`` calendar years before ``as_of``."""
+    """Remove ``name`` orders dated before midnight ``years`` calendar years before ``as_of``.
+
+    Orders that an earlier change marked as removed stay so.
+    """
     cutoff = midnight(shift_years(as_of, -years))
     match = F.coalesce((F.col("status_id") == status_id(status, name)) & (F.col("date_order") < cutoff), F.lit(False))
-    return Change(orders.where(~match), orders.where(match))
+    left = F.col("_keep") if "_keep" in orders.columns else F.lit(True)
+    return Change(orders.where(~match), orders.where(match), orders.withColumns({"_hit": match, "_keep": left & ~match}))
 
 
 def shift_years(day: dt.date, years: int) -> dt.date:

@@ -6,7 +6,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lavka.functions.columns import month_start
@@ -37,39 +37,44 @@ def update_order_snapshot(spark: SparkSession, store_dir: str, snapshot: str, as
     requested = read_feed(spark, store_dir, "delete_request")
 
     def kept_up(rows: DataFrame) -> DataFrame:
-        left = changes.delete_orders(rows, requested, "order_id").table
-        return changes.purge_cancelled_orders(changes.advance_order_status(left, status, as_of).table, status, as_of).table
+        left = changes.delete_orders(rows, requested, "order_id").marked
+        return changes.purge_cancelled_orders(changes.advance_order_status(left, status, as_of).table, status, as_of).marked
 
     run = f"{state.rstrip('/')}/run-{uuid.uuid4().hex}"
-    found, version = save_changed_months(table, intake.new_orders, kept_up, run)
+    found, version = save_changed_months(table, replaced_orders(orders, kept_up), intake.new_orders, kept_up, run)
     log.commit(intake.outcomes.where(F.col("order_id").isNotNull()), version.save(run))
     return found
 
 
-def save_changed_months(table: MonthlyOrders, new_orders: DataFrame, upkeep: Callable[[DataFrame], DataFrame],
+def replaced_orders(orders: DataFrame, upkeep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The orders that ``upkeep`` removes (``_keep`` is false) or changes, with their old status as ``_was``.
+
+    ``upkeep`` may change the status of orders and marks in ``_keep`` which of them stay, each order by
+    itself; it keeps other columns and all rows. So one pass over the orders tells old and new state.
+    """
+    return upkeep(orders.withColumn("_was", F.col("status_id"))).where(~F.col("_keep") | ~F.col("_was").eqNullSafe(F.col("status_id")))
+
+
+def save_changed_months(table: MonthlyOrders, replaced: DataFrame, new_orders: DataFrame, upkeep: Callable[[DataFrame], DataFrame],
                         folder: str) -> tuple[DataFrame, MonthlyOrders]:
     """Add ``new_orders``, run ``upkeep`` over all orders and write the months that differ to ``folder``.
 
-    ``upkeep`` may drop orders and change their status, each order by itself, and keeps other
-    columns. Returns the count of changes by month and the new version, not saved yet.
+    ``replaced`` are the :func:`replaced_orders` of ``table``. Returns the count of changes by month
+    and the new version, not saved yet.
     """
-    orders = table.read()
-    # Dates never change, so an order stays in its month, and its old status tells whether it changed.
-    marked = orders.withColumn("_was", F.col("status_id")).withColumn("_old", F.lit(True)).unionByName(
-        new_orders.withColumn("_was", F.col("status_id")).withColumn("_old", F.lit(False)))
-    before = orders.groupBy(month_start("date_order").alias("month")).agg(F.count("*").alias("had"))
-    after = upkeep(marked).groupBy(month_start("date_order").alias("month")).agg(
-        F.count_if(~F.col("_old")).alias("added"), F.count_if("_old").alias("kept"),
-        F.count_if(F.col("_old") & ~F.col("_was").eqNullSafe(F.col("status_id"))).alias("changed"))
-    counted = before.withColumn("added", F.lit(0)).withColumn("kept", F.lit(0)).withColumn("changed", F.lit(0)).unionByName(
-        after.withColumn("had", F.lit(0))).groupBy("month").agg(*(F.sum(c).alias(c) for c in ("had", "added", "kept", "changed")))
-    found = cut_lineage(counted.select("month", "added", "changed", (F.col("had") - F.col("kept")).alias("removed"))
+    def counts(orders: DataFrame, added: Column, changed: Column, removed: Column) -> DataFrame:
+        return orders.select(month_start("date_order").alias("month"), added.alias("added"), changed.alias("changed"), removed.alias("removed"))
+
+    none, kept = F.lit(0), F.col("_keep").cast("int")
+    # Dates never change, so an order stays in its month.
+    counted = counts(replaced, none, kept, 1 - kept).unionByName(counts(upkeep(new_orders), kept, none, none))
+    found = cut_lineage(counted.groupBy("month").agg(*(F.sum(c).alias(c) for c in ("added", "changed", "removed")))
                         .where("added > 0 or changed > 0 or removed > 0"))
 
     # One row per month.
     touched = [r["month"] and r["month"].date() for r in found.where("changed > 0 or removed > 0").select("month").collect()]
     in_touched = order_month().isin([F.lit(m.isoformat()).cast("date") for m in touched if m])
     in_touched = F.coalesce(in_touched, F.lit(None in touched))
-    rewritten = upkeep(table.read(touched).unionByName(new_orders.where(in_touched))) if touched else None
-    version = table.changed(folder, upkeep(new_orders.where(~in_touched)), rewritten, touched)
+    rewritten = upkeep(table.read(touched).unionByName(new_orders.where(in_touched))).where("_keep") if touched else None
+    version = table.changed(folder, upkeep(new_orders.where(~in_touched)).where("_keep"), rewritten, touched)
     return found, version

@@ -10,12 +10,13 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lavka.model import CUSTOMER, PRODUCT, STATUS, Store
 from lavka.operators import changes
 from lavka.operators.spend import changed_sums, customer_sums, spend_report
 from lavka.plans.feed_jobs import applied_orders, apply_product_updates, ingest_order_requests, next_id, process_delete_requests
-from lavka.plans.order_snapshot import save_changed_months
+from lavka.plans.order_snapshot import replaced_orders, save_changed_months
 from lavka.runtime import cut_lineage
 from lavka.sources.months import MonthlyOrders
 from lavka.sources.store import load_store, read_feed, read_table, write_snapshot
@@ -79,13 +80,15 @@ def refresh_customer_spend_table(spark: SparkSession, store_dir: str, state_dir:
     write_snapshot(left, f"{run}/store", tables=(PRODUCT, CUSTOMER))
 
     def upkeep(orders: DataFrame) -> DataFrame:
-        return changes.advance_order_status(changes.delete_orders(orders, requested, "order_id").table, old.status, as_of).table
-
-    deleted = changes.delete_orders(old.orders, requested, "order_id")
-    delivered = changes.advance_order_status(deleted.table, old.status, as_of).affected
-    added = changed_sums(old, read_table(spark, f"{run}/store", PRODUCT), deleted.affected.unionByName(delivered),
-                         upkeep(delivered.unionByName(intake.new_orders)))
+        return changes.advance_order_status(changes.delete_orders(orders, requested, "order_id").marked, old.status, as_of).table
+
+    # Written once, as both the sums and the month files need the orders that differ.
+    replaced = cut_lineage(replaced_orders(old.orders, upkeep))
+    columns = old.orders.columns
+    before = replaced.withColumn("status_id", F.col("_was")).select(columns)
+    after = replaced.where("_keep").select(columns).unionByName(upkeep(intake.new_orders).where("_keep").select(columns))
+    added = changed_sums(old, read_table(spark, f"{run}/store", PRODUCT), before, after)
     added.write.parquet(f"{run}/{SUMS_FOLDER}")
-    _, version = save_changed_months(MonthlyOrders.of_version(spark, log.latest_snapshot()), intake.new_orders, upkeep, run)
+    _, version = save_changed_months(MonthlyOrders.of_version(spark, log.latest_snapshot()), replaced, intake.new_orders, upkeep, run)
     log.commit(intake.outcomes.where("order_id is not null"), version.save(run))
     return read_customer_spend(spark, store_dir, state_dir)

@@ -55,3 +55,15 @@ def replace_order(i, **values):
             row = tuple(values.get(n, v) for n, v in zip(names, row))
         out.append(row)
     return out
+
+
+def with_rows_counted(df):
+    """``df``, and an accumulator of how many of its rows are read, each time they are."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(counted, df.schema), read

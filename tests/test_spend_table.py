@@ -11,11 +11,12 @@ from lavka.operators import reports, spend
 from lavka.plans import spend_table
 from lavka.plans.feed_jobs import applied_orders
 from lavka.plans.sql import job_sql
+from lavka.sources.months import MonthlyOrders
 from lavka.sources.runs import RunLog
 from lavka.sources.store import load_store, write_snapshot
 from tests.compare import assert_same, duck, rows_of, sql_rows
 from tests.conftest import data_dir
-from tests.edge import edge_store
+from tests.edge import edge_store, with_rows_counted
 
 AS_OF = dt.date(2025, 1, 1)
 
@@ -77,3 +78,19 @@ def test_only_customers_with_changes_get_rows(spark):
 def test_nothing_stored_yet(spark):
     with pytest.raises(FileNotFoundError):
         spend_table.current_store(spark, data_dir("odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+def test_stored_orders_are_read_once_for_each_use(spark, monkeypatch):
+    folder = data_dir("odd")
+    state, read, reads = started(spark, folder), MonthlyOrders.read, []
+    stored = spend_table.current_store(spark, folder, state).orders.count()
+
+    def counted(*args):
+        df, rows_read = with_rows_counted(read(*args))
+        reads.append(rows_read)
+        return df
+
+    monkeypatch.setattr(MonthlyOrders, "read", counted)
+    spend_table.refresh_customer_spend_table(spark, folder, state, AS_OF)
+    # For the highest id, what deletions touch, the orders that differ, new prices, and the months written anew.
+    assert 0 < sum(r.value for r in reads) <= 5 * stored

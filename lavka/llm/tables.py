@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lavka.runtime import new_run_dir
+from lavka.runtime import stored as stored
 
 # Rows of text handed to a Python worker at once. Texts of 20,000 words then need about 100 MB.
 TEXTS_PER_BATCH = 500
@@ -18,16 +18,6 @@ UNSPACED = ("\u0e01-\u0eff\u0f00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u
             "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder in the shared checkpoint folder and read it back.
-
-    Later steps start from the written copy, so a lost executor costs no recomputation.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def per_text(df: DataFrame, rows: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
              schema: str) -> DataFrame:
     """Run ``rows`` over Arrow batches that are small enough for very long texts."""

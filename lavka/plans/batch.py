demo_change_batch: delete by small tables of known size, write months unsorted

Symptom: The batch spilled to disk, as tasks held sorted copies of the whole order table to delete one order and to save the store by month.
Evidence: On 7 million orders with 1.2 GB for six tasks, an event log shows 173 MB spilled: 47 MB in a sort-merge join with the removed ids and 127 MB in the sort before the snapshot. The planner had no sizes for checkpointed tables.
Fix: Steps of the batch are stored as Parquet, so Spark knows that the removed ids are few and broadcasts them. Snapshots keep the few month files of a task open instead of sorting its rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 782 -> 539 s, shuffle 6.91 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 5.51 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 840 -> 84 MB; at 6 GB of input CPU 3521 -> 1745 s, shuffle 41.35 -> 10.87 GB, spill 2.62 -> 0.00 GB, read 7.97 -> 33.09 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 907 -> 201 MB; with hot keys, at 1 GB of input CPU 752 -> 493 s, shuffle 6.73 -> 1.78 GB, spill 0.11 -> 0.00 GB, read 1.30 -> 5.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 940 -> 84 MB.

@@ -21,7 +21,7 @@ from lavka.model import CUSTOMER, ORDERS, PRODUCT, Change, Store
 from lavka.operators import changes
 from lavka.operators.audit import key_faults
 from lavka.operators.feeds import latest_changes, without_ties
-from lavka.runtime import cut_lineage, new_run_dir
+from lavka.runtime import cut_lineage, new_run_dir, stored
 from lavka.sources.store import load_store, read_feed, read_table, write_snapshot
 
 _log = logging.getLogger(__name__)
@@ -151,6 +151,7 @@ class CheckedDeletion:
     store: Store
     faults: DataFrame
     accepted: bool
+    removed: DataFrame  # (table_name, id) of the rows that the deletion removes
 
 
 def checked_delete_entries(store: Store, order_ids: DataFrame, product_ids: DataFrame,
@@ -160,10 +161,11 @@ def checked_delete_entries(store: Store, order_ids: DataFrame, product_ids: Data
     Deleting rows cannot create NULL or repeated ids, nor break a status reference, so the
     only new faults are remaining orders naming a removed product or customer. Those are
     found by semi-joining the remaining orders with the removed ids, which are at most as
-    many as the requests and are broadcast once their size is checked.
+    many as the requests. They are written first, so that Spark knows how few they are and
+    broadcasts them instead of sorting the orders.
     """
     deletion = delete_entries(store, order_ids, product_ids, customer_ids)
-    removed = deletion.removed
+    removed = stored(deletion.removed, "removed-entries")
     gone_products = removed.where(F.col("table_name") == PRODUCT).select(F.col("id").alias("product_id"))
     gone_customers = removed.where(F.col("table_name") == CUSTOMER).select(F.col("id").alias("customer_id"))
     left = deletion.store.orders
@@ -176,7 +178,7 @@ def checked_delete_entries(store: Store, order_ids: DataFrame, product_ids: Data
     )
     faults = cut_lineage(faults)
     accepted = faults.isEmpty()
-    return CheckedDeletion(deletion.store if accepted else store, faults, accepted)
+    return CheckedDeletion(deletion.store if accepted else store, faults, accepted, removed)
 
 
 def change_batch_rollback_job(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:

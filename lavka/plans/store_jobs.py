@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from lavka.model import CANCELLED, CUSTOMER, DELIVERED, ORDERS, SHIPPED, Store
 from lavka.operators import changes, reports
 from lavka.operators.audit import integrity_faults
-from lavka.plans.batch import COUNT_SCHEMA, checked_delete_entries, delete_entries
+from lavka.plans.batch import COUNT_SCHEMA, checked_delete_entries
 from lavka.plans.report_jobs import export_report
-from lavka.runtime import cut_lineage, new_run_dir, now
+from lavka.runtime import cut_lineage, new_run_dir, now, stored
 from lavka.sources.store import load_store, write_snapshot
 
 
@@ -178,12 +178,12 @@ def demo_change_batch(store: Store, at: dt.datetime) -> DemoResult:
     prod_rows = spark.createDataFrame([(1,) + DEMO_PRODUCT],
                                       "src_seq bigint, description string, price decimal(12,2), quantity int, category string")
     p = changes.insert_products(store.product, prod_rows)
-    product1, new_product = cut_lineage(p.table), cut_lineage(p.affected)
+    product1, new_product = stored(p.table, "demo-products"), stored(p.affected, "demo-product")
     counts.append(("insert_products", new_product.count()))
     cust_rows = spark.createDataFrame([(1,) + DEMO_CUSTOMER],
                                       "src_seq bigint, first_name string, last_name string, phone string, email string")
     c = changes.insert_customers(store.customer, cust_rows)
-    customer1, new_customer = cut_lineage(c.table), cut_lineage(c.affected)
+    customer1, new_customer = stored(c.table, "demo-customers"), stored(c.affected, "demo-customer")
     counts.append(("insert_customers", new_customer.count()))
     order_rows = (
         new_product.select(F.lit(1).cast("bigint").alias("src_seq"), F.col("id").alias("product_id"))
@@ -192,7 +192,7 @@ def demo_change_batch(store: Store, at: dt.datetime) -> DemoResult:
                 F.lit(DEMO_ORDER_QUANTITY).alias("quantity"), F.lit(DEMO_ORDER_STATUS).cast("bigint").alias("status_id"))
     )
     o = changes.create_orders(store.orders, order_rows, at)
-    orders1, new_order = cut_lineage(o.table), cut_lineage(o.affected)
+    orders1, new_order = stored(o.table, "demo-orders"), stored(o.affected, "demo-order")
     counts.append(("create_orders", new_order.count()))
     state = store.with_(product=product1, customer=customer1, orders=orders1)
     latest = cut_lineage(reports.latest_orders(state))
@@ -200,12 +200,11 @@ def demo_change_batch(store: Store, at: dt.datetime) -> DemoResult:
     update = spark.createDataFrame([DEMO_PRODUCT_UPDATE], "product_id bigint, price decimal(12,2), quantity int")
     u = changes.update_products(state.product, update)
     counts.append(("update_products", u.affected.count()))
-    state = state.with_(product=cut_lineage(u.table))
-    deletion = delete_entries(state, new_order.select("id"), new_product.select("id"), new_customer.select("id"))
+    state = state.with_(product=stored(u.table, "demo-products"))
     checked = checked_delete_entries(state, new_order.select("id"), new_product.select("id"), new_customer.select("id"))
     if not checked.accepted:
         raise ValueError("the batch would leave orders naming a deleted product or customer")
-    removed = deletion.removed.groupBy("table_name").count().collect()
+    removed = checked.removed.groupBy("table_name").count().collect()
     counts += [(f"delete_{r['table_name']}", r["count"]) for r in sorted(removed, key=lambda r: r["table_name"])]
     return DemoResult(checked.store, latest, spark.createDataFrame(counts, COUNT_SCHEMA))
 

@@ -43,6 +43,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/lavka-runs/{job}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared checkpoint folder and read it back.
+
+    Later steps start from the written copy, so a lost executor costs no recomputation. Unlike after
+    :func:`cut_lineage`, Spark knows how large the copy is and reads only the columns in use.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def today(spark: SparkSession) -> dt.date:
     """Today's date, read from Spark once so every use in a job agrees."""
     return spark.range(1).select(F.current_date().alias("d")).first()["d"]

@@ -8,6 +8,8 @@ day of its month (``order_month``), so time-bounded reads skip whole months of f
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from lavka.sources.paths import path_exists, write_marker
 
 MONTH_COLUMN = "order_month"
 COMMIT_MARKER = "_SNAPSHOT_COMMITTED"
+# Files that a task of a snapshot has open at most; it sorts the rows of any further months.
+OPEN_MONTHS = 50
 
 
 def table_path(folder: str, name: str) -> str:
@@ -81,6 +85,18 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name, FEED_SCHEMAS[name])
 
 
+@contextmanager
+def _months_open_at_once(spark: SparkSession) -> Iterator[None]:
+    """Let each task write its few months side by side, so that it holds no sorted copy of its rows."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(OPEN_MONTHS))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_snapshot(store: Store, folder: str, tables: tuple[str, ...] = (PRODUCT, CUSTOMER, ORDERS, STATUS)) -> str:
     """Write ``tables`` of ``store`` as a new snapshot folder, committed after the last table.
 
@@ -101,8 +117,9 @@ def write_snapshot(store: Store, folder: str, tables: tuple[str, ...] = (PRODUCT
         if name == ORDERS:
             df = df.withColumn(MONTH_COLUMN, F.trunc(F.to_date("date_order"), "month"))
             # Gather each month in few tasks, so that it becomes few files; large months are split again.
-            writer = df.hint("rebalance", MONTH_COLUMN).sortWithinPartitions(MONTH_COLUMN).write.mode("errorifexists").partitionBy(MONTH_COLUMN)
-        writer.parquet(table_path(folder, name))
+            writer = df.hint("rebalance", MONTH_COLUMN).write.mode("errorifexists").partitionBy(MONTH_COLUMN)
+        with _months_open_at_once(spark):
+            writer.parquet(table_path(folder, name))
     write_marker(spark, f"{folder.rstrip('/')}/{COMMIT_MARKER}", ",".join(tables))
     return folder
 

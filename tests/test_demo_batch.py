@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lavka.plans.batch import checked_delete_entries
 from lavka.plans.store_jobs import demo_change_batch
-from tests.edge import ORDER_ROWS, edge_store
+from tests.edge import ORDER_ROWS, edge_store, with_rows_counted
 
 
 def table(df):
@@ -70,3 +70,22 @@ def test_demo_batch_on_store_tables(spark):
     assert [r for r in after if r[0] != 1] == [r for r in before if r[0] != 1]
     assert table(result.store.orders) == table(store.orders)
     assert table(result.store.customer) == table(store.customer)
+
+
+def test_new_rows_are_deleted_without_sorting_the_orders(spark):
+    store = edge_store(spark)
+    result = demo_change_batch(store, dt.datetime(2024, 2, 29, 12, 0))
+    plan = result.store.orders._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_checked_deletion_reads_the_orders_once_for_each_use(spark):
+    orders = [*ORDER_ROWS, (10, None, None, None, None, None)]
+    store = edge_store(spark, orders=orders)
+    counted, rows_read = with_rows_counted(store.orders)
+    ids = lambda *found: spark.createDataFrame([(i,) for i in found], "id bigint")
+    checked = checked_delete_entries(store.with_(orders=counted), ids(2, 2, None, 99), ids(6), ids(None))
+    # For the requested orders, and the remaining ones of a removed product and of a removed customer.
+    assert checked.accepted and rows_read.value <= 3 * len(orders)
+    assert table(checked.removed) == [("product", 6), ("shop_order", 2)]
+    assert len(table(checked.store.orders)) == len(orders) - 1

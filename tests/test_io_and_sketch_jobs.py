@@ -5,14 +5,16 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lavka.model import ORDERS, PRODUCT
 from lavka.plans import sales_table, sketch_jobs, store_io_jobs
 from lavka.plans.sql import job_sql
-from lavka.sources.store import read_table
+from lavka.sources.store import load_snapshot, read_table, write_snapshot
 from tests.compare import assert_same, duck, rows_of, sql_rows
 from tests.conftest import data_dir
+from tests.edge import ORDER_ROWS, edge_store
 
 
 def scratch():
@@ -119,3 +121,19 @@ def test_incremental_equals_full_for_any_cutoff(spark, as_of):
     got = rows_of(report_jobs.incremental_recent_orders_job(spark, d, snap, as_of))
     want = rows_of(reports.recent_orders(load_store(spark, d), as_of))
     assert got == want and got
+
+
+def test_snapshots_are_written_without_a_sort(spark, monkeypatch):
+    """A sort would hold all rows of a task at once, or spill them."""
+    key, parquet, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, {}
+
+    def watched(writer, path, *args, **kwargs):
+        seen[os.path.basename(path)] = writer._df._jdf.queryExecution().optimizedPlan().toString(), int(spark.conf.get(key))
+        return parquet(writer, path, *args, **kwargs)
+
+    before, store = spark.conf.get(key), edge_store(spark, orders=[*ORDER_ROWS, (10, None, None, None, None, None)])
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    folder = write_snapshot(store, f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/store")
+    plan, open_at_once = seen["shop_order.parquet"]
+    assert "Sort" not in plan and open_at_once > 1 and spark.conf.get(key) == before
+    assert_same(rows_of(load_snapshot(spark, folder).orders), rows_of(store.orders))
